@@ -321,3 +321,51 @@ def dispatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per action with all nine typed event columns, null unless the type matches."""
     plays = plays_table(spark, data_dir)
     return plays.select("game_id", "ordinal", "type", *[name for name, _ in events.EVENTS.values()])
+
+
+# ---------------------------------------------------------------- catalogue and plays
+
+
+def recent_game_plays(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+    """Plays of the ``n`` newest catalogue games that have play-by-play.
+
+    The chosen ids (at most ``n``) are broadcast and applied to the responses
+    before any body is parsed, so only those games are flattened.
+    """
+    from playframe.plans.games import games, newest_first
+    from playframe.sources.responses import latest_ids, usable
+
+    responses = api_responses(spark, data_dir)
+    with_pbp = latest_ids(usable(responses.where(F.col("endpoint") == schemas.PBP_V3)).select(
+        "endpoint", "request_key", "fetched_at", "response_id")).select(F.col("request_key").alias("game_id"))
+    catalogue = games(spark, data_dir).join(with_pbp, "game_id", "left_semi")
+    chosen = newest_first(catalogue).limit(n).select("game_id").distinct()
+    wanted = F.broadcast(chosen.withColumnRenamed("game_id", "request_key"))
+    scoped = responses.join(wanted, "request_key", "left_semi")
+    v3 = v3_games(current_responses(scoped, schemas.PBP_V3), keep=[])
+    v2 = v2_participants(current_responses(scoped, schemas.PBP_V2))
+    return plays_from_games(v3, v2)
+
+
+def game_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catalogue season per game id (the earliest, should rows disagree)."""
+    from playframe.plans.games import games
+
+    return games(spark, data_dir).groupBy("game_id").agg(F.min("season").alias("season"))
+
+
+def plays_with_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plays_table(spark, data_dir).join(game_seasons(spark, data_dir), "game_id", "left")
+
+
+def write_plays_by_season(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Writes the plays table partitioned by catalogue season; games missing from the
+    catalogue land in the null-season partition."""
+    plays_with_season(spark, data_dir).write.mode("overwrite").partitionBy("season").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def plays_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    from playframe.session import run_dir
+
+    return write_plays_by_season(spark, data_dir, run_dir(spark, "plays_by_season"))
