@@ -369,3 +369,48 @@ def plays_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     from playframe.session import run_dir
 
     return write_plays_by_season(spark, data_dir, run_dir(spark, "plays_by_season"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# v3 actions of each game's current response, flattened with their 0-based position.
+
+V3_ACTIONS_SQL = """
+WITH usable AS (
+  SELECT * FROM api_responses
+  WHERE endpoint = 'playbyplayv3' AND status_code = 200 AND body IS NOT NULL
+    AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) <> 'NULL' END, false)
+), cur AS (
+  SELECT * FROM usable
+  QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, response_id DESC) = 1
+), g AS (
+  SELECT json_extract_string(body, '$.game.gameId') AS game_id,
+         json_extract(body, '$.game.actions') AS actions FROM cur
+)
+SELECT game_id, CAST(i AS INTEGER) AS ordinal, json_extract(actions, '$[' || i || ']') AS a
+FROM g, range(CAST(json_array_length(actions) AS BIGINT)) t(i)
+"""
+
+PLAY_SCORES_SQL = f"""
+WITH acts AS ({V3_ACTIONS_SQL}),
+s AS (
+  SELECT game_id, ordinal,
+    CAST(nullif(trim(json_extract_string(a, '$.scoreHome')), '') AS BIGINT) AS h,
+    CAST(nullif(trim(json_extract_string(a, '$.scoreAway')), '') AS BIGINT) AS w
+  FROM acts
+), f AS (
+  SELECT game_id, ordinal,
+    last_value(h IGNORE NULLS) OVER (PARTITION BY game_id ORDER BY ordinal ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS score_home,
+    last_value(w IGNORE NULLS) OVER (PARTITION BY game_id ORDER BY ordinal ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS score_away
+  FROM s
+)
+SELECT game_id, ordinal, score_home, score_away,
+  CAST(coalesce(score_home - lag(score_home) OVER (PARTITION BY game_id ORDER BY ordinal), 0)
+     + coalesce(score_away - lag(score_away) OVER (PARTITION BY game_id ORDER BY ordinal), 0) AS BIGINT) AS points
+FROM f
+"""
+
+ACTION_IDS_SQL = f"""
+WITH acts AS ({V3_ACTIONS_SQL}),
+n AS (SELECT game_id, ordinal, CAST(json_extract(a, '$.actionNumber') AS BIGINT)::VARCHAR AS num FROM acts)
+SELECT game_id, ordinal, game_id || '-' || lpad(num, CAST(greatest(4, length(num)) AS INTEGER), '0') AS action_id FROM n
+"""
