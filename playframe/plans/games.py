@@ -166,12 +166,12 @@ def non_league_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data check per season label: rows and distinct games of its current response,
     and how often the label was fetched.  Counted inside each response, no explode."""
-    from playframe.sources.payloads import header_index, with_result_set
+    from playframe.sources.payloads import cells_at, header_index, with_result_set
 
-    staged = with_result_set(current_game_logs(spark, data_dir), ["request_key"]).select(
-        "request_key", "rows", header_index("GAME_ID").alias("_g")
+    staged = with_result_set(current_game_logs(spark, data_dir), ["request_key"])
+    ids = F.filter(
+        F.transform(cells_at(F.col("rows"), header_index("GAME_ID")), lambda e: e["c0"]), lambda x: x.isNotNull()
     )
-    ids = F.filter(F.transform("rows", lambda r: F.get(r, F.col("_g"))), lambda x: x.isNotNull())
     per_label = staged.select(
         F.col("request_key").alias("label"),
         F.size("rows").cast("bigint").alias("rows"),

@@ -64,12 +64,11 @@ def team_elo(
     games = elo_games(spark, data_dir).where(F.col("home").isNotNull() & F.col("away").isNotNull())
     n = games.count()
     steps = max(1, math.ceil(n / games_per_step))
-    checkpoint_root(spark)
-    ordered = (
-        games.repartitionByRange(steps, "date", "game_id")
-        .withColumn("_step", F.spark_partition_id())
-        .checkpoint()
-    )
+    ordered = games.repartitionByRange(steps, "date", "game_id").withColumn("_step", F.spark_partition_id())
+    if steps > 1:
+        # Every step reads the ordered games again: keep them in the shared checkpoint folder.
+        checkpoint_root(spark)
+        ordered = ordered.checkpoint()
     ratings: dict[str, float] = {}
     for step in range(steps):
         chunk = ordered.where(F.col("_step") == step).drop("_step").coalesce(1)

@@ -59,6 +59,23 @@ def header_index(name: str) -> Column:
     return (F.array_position(F.col("headers"), F.lit(name)) - 1).cast("int")
 
 
+def cells_at(rows: Column, *indexes: Column) -> Column:
+    """For every row, the cells at the given (per-response) positions, as a struct
+    with fields ``c0``, ``c1``, ...
+
+    The positions are repeated into arrays beside the rows before the lambda runs.
+    Referring to them from inside the lambda instead would let the optimizer inline
+    their definition, which parses the whole body, into every element's evaluation.
+    """
+    n = F.size(rows)
+    zipped = F.arrays_zip(
+        rows.alias("r"), *[F.array_repeat(ix, n).alias(f"i{k}") for k, ix in enumerate(indexes)]
+    )
+    return F.transform(
+        zipped, lambda e: F.struct(*[F.get(e["r"], e[f"i{k}"]).alias(f"c{k}") for k in range(len(indexes))])
+    )
+
+
 def result_set_rows(
     current: DataFrame,
     headers: Sequence[tuple[str, T.DataType]],
@@ -115,23 +132,18 @@ def v2_participants(current_v2: DataFrame) -> DataFrame:
     ``EVENTNUM`` fails the job (duplicate map key), as a lookup by action number
     would otherwise be ambiguous.
     """
-    staged = with_result_set(current_v2, ["response_id", "request_key"]).select(
-        "request_key",
-        "rows",
-        header_index("EVENTNUM").alias("_ev"),
-        header_index("PLAYER1_ID").alias("_p1"),
-        header_index("PLAYER2_ID").alias("_p2"),
-        header_index("PLAYER3_ID").alias("_p3"),
+    staged = with_result_set(current_v2, ["response_id", "request_key"])
+    picked = cells_at(
+        F.col("rows"), *[header_index(h) for h in ("EVENTNUM", "PLAYER1_ID", "PLAYER2_ID", "PLAYER3_ID")]
     )
 
-    def slot(r: Column, idx: str) -> Column:
-        return F.nullif(F.get(r, F.col(idx)).cast("bigint"), F.lit(0))
+    def slot(c: Column) -> Column:
+        return F.nullif(c.cast("bigint"), F.lit(0))
 
     entries = F.transform(
-        "rows",
-        lambda r: F.struct(
-            F.get(r, F.col("_ev")).cast("bigint").alias("k"),
-            F.array(slot(r, "_p1"), slot(r, "_p2"), slot(r, "_p3")).alias("v"),
+        picked,
+        lambda e: F.struct(
+            e["c0"].cast("bigint").alias("k"), F.array(slot(e["c1"]), slot(e["c2"]), slot(e["c3"])).alias("v")
         ),
     )
     keyed = F.filter(entries, lambda e: e["k"].isNotNull())
