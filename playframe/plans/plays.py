@@ -31,6 +31,7 @@ from playframe.operators.sequences import fill_and_change, row_sum
 from playframe.sources.payloads import (
     V3_COLUMNS,
     explode_actions,
+    outer_positions,
     result_set_rows,
     v2_participants,
     v3_games,
@@ -41,6 +42,13 @@ from playframe.sources.tables import api_responses
 RAW_V3_COLUMNS = ["game_id", "ordinal"] + [name for name, _ in V3_COLUMNS]
 SHOT_TYPES = ("Made Shot", "Missed Shot")
 
+# Raw action fields that the typed play-by-play needs; the rest are never parsed.
+PLAY_FIELDS = (
+    "actionNumber", "clock", "period", "teamId", "actionType", "subType", "description",
+    "scoreHome", "scoreAway", "xLegacy", "yLegacy", "shotValue",
+)
+SCORE_FIELDS = ("scoreHome", "scoreAway")
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -53,9 +61,10 @@ def current_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_responses(api_responses(spark, data_dir), schemas.PBP_V2)
 
 
-def games_v3(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
-    """One row per current v3 response: ``game_id`` and its ``actions``."""
-    return v3_games(current_v3(spark, data_dir), keep=list(keep))
+def games_v3(spark: SparkSession, data_dir: str, keep=(), fields=None) -> DataFrame:
+    """One row per current v3 response: ``game_id`` and its ``actions`` (all raw
+    fields, or only ``fields``)."""
+    return v3_games(current_v3(spark, data_dir), keep=list(keep), fields=fields)
 
 
 def with_participants(games: DataFrame, participants: DataFrame) -> DataFrame:
@@ -75,17 +84,20 @@ def with_participants(games: DataFrame, participants: DataFrame) -> DataFrame:
 
 def _explode_with_players(games: DataFrame) -> DataFrame:
     others = [c for c in games.columns if c != "actions"]
-    exploded = games.select(*others, F.posexplode("actions").alias("ordinal", "_a"))
+    present = set(games.schema["actions"].dataType.elementType.fieldNames())
+    exploded = outer_positions(games.select(*others, F.posexplode_outer("actions").alias("ordinal", "_a")), "ordinal")
     return exploded.select(
         *others,
         "ordinal",
-        *[F.col("_a")[raw].alias(name) for name, raw in V3_COLUMNS],
+        *[F.col("_a")[raw].alias(name) for name, raw in V3_COLUMNS if raw in present],
         F.col("_a")["players"].alias("players"),
     )
 
 
-def actions_with_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    games = with_participants(games_v3(spark, data_dir), v2_participants(current_v2(spark, data_dir)))
+def actions_with_players(spark: SparkSession, data_dir: str, fields=PLAY_FIELDS) -> DataFrame:
+    games = with_participants(
+        games_v3(spark, data_dir, fields=fields), v2_participants(current_v2(spark, data_dir))
+    )
     return _explode_with_players(games)
 
 
@@ -120,6 +132,11 @@ def raw_pbp_v3(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_actions(games_v3(spark, data_dir)).select(*RAW_V3_COLUMNS)
 
 
+def v3_actions(spark: SparkSession, data_dir: str, fields) -> DataFrame:
+    """v3 actions with only the raw ``fields`` parsed (plus ``game_id`` and ``ordinal``)."""
+    return explode_actions(games_v3(spark, data_dir, fields=fields))
+
+
 def raw_pbp_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened v2 events: one row per rowSet row, cells placed by each response's headers."""
     return result_set_rows(current_v2(spark, data_dir), schemas.V2_HEADERS, keep=[], position=None)
@@ -135,12 +152,12 @@ def clean_v3_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = raw_pbp_v3(spark, data_dir)
+    df = v3_actions(spark, data_dir, ["actionNumber"])
     return df.select("game_id", "ordinal", action_id("game_id", "action_number").alias("action_id"))
 
 
 def event_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = raw_pbp_v3(spark, data_dir)
+    df = v3_actions(spark, data_dir, ["actionType", "subType", "description"])
     return df.select(
         "game_id",
         "ordinal",
@@ -150,12 +167,14 @@ def event_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = raw_pbp_v3(spark, data_dir).withColumn("clock", blank_to_null("clock"))
+    df = v3_actions(spark, data_dir, ["clock"]).withColumn("clock", blank_to_null("clock"))
     return df.select("game_id", "ordinal", "clock", minutes_remaining("clock").alias("mins_remaining"))
 
 
 def shot_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = raw_pbp_v3(spark, data_dir).where(blank_to_null("action_type").isin(*SHOT_TYPES))
+    df = v3_actions(spark, data_dir, ["actionType", "xLegacy", "yLegacy"]).where(
+        blank_to_null("action_type").isin(*SHOT_TYPES)
+    )
     x, y = feet("x_legacy"), feet("y_legacy")
     return df.select(
         "game_id",
@@ -168,7 +187,7 @@ def shot_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = with_scores(raw_pbp_v3(spark, data_dir))
+    df = with_scores(v3_actions(spark, data_dir, SCORE_FIELDS))
     return df.select(
         "game_id",
         "ordinal",
@@ -180,7 +199,8 @@ def play_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_play_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action's readable id, recoded type and points scored on it."""
-    df = with_scores(raw_pbp_v3(spark, data_dir))
+    fields = ["actionNumber", "actionType", "description", *SCORE_FIELDS]
+    df = with_scores(v3_actions(spark, data_dir, fields))
     return df.select(
         "game_id",
         "ordinal",
@@ -191,7 +211,7 @@ def typed_play_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_participants(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = actions_with_players(spark, data_dir)
+    df = actions_with_players(spark, data_dir, fields=["actionNumber"])
     return df.select("game_id", "ordinal", "action_number", "players")
 
 
@@ -314,7 +334,9 @@ def plays_from_games(games: DataFrame, participants: DataFrame) -> DataFrame:
 
 def plays_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed play-by-play log of every game's current responses."""
-    return plays_from_games(games_v3(spark, data_dir), v2_participants(current_v2(spark, data_dir)))
+    return plays_from_games(
+        games_v3(spark, data_dir, fields=PLAY_FIELDS), v2_participants(current_v2(spark, data_dir))
+    )
 
 
 def dispatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,7 +364,7 @@ def recent_game_plays(spark: SparkSession, data_dir: str, n: int = 30) -> DataFr
     chosen = newest_first(catalogue).limit(n).select("game_id").distinct()
     wanted = F.broadcast(chosen.withColumnRenamed("game_id", "request_key"))
     scoped = responses.join(wanted, "request_key", "left_semi")
-    v3 = v3_games(current_responses(scoped, schemas.PBP_V3), keep=[])
+    v3 = v3_games(current_responses(scoped, schemas.PBP_V3), keep=[], fields=PLAY_FIELDS)
     v2 = v2_participants(current_responses(scoped, schemas.PBP_V2))
     return plays_from_games(v3, v2)
 

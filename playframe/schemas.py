@@ -95,19 +95,31 @@ V3_ACTION_FIELDS = [
 
 V3_ACTION = T.StructType([T.StructField(n, t) for n, t in V3_ACTION_FIELDS])
 
-RECORDS = T.StructType(
-    [
-        T.StructField(
-            "game",
-            T.StructType(
-                [
-                    T.StructField("gameId", T.StringType()),
-                    T.StructField("actions", T.ArrayType(V3_ACTION)),
-                ]
-            ),
-        )
-    ]
-)
+
+def records(fields=None) -> T.StructType:
+    """The record envelope, optionally declaring only some action fields.
+
+    Fields left out are skipped by the JSON parser rather than converted, which is
+    most of the cost of reading a play-by-play body.
+    """
+    wanted = V3_ACTION_FIELDS if fields is None else [(n, t) for n, t in V3_ACTION_FIELDS if n in set(fields)]
+    action = T.StructType([T.StructField(n, t) for n, t in wanted])
+    return T.StructType(
+        [
+            T.StructField(
+                "game",
+                T.StructType(
+                    [
+                        T.StructField("gameId", T.StringType()),
+                        T.StructField("actions", T.ArrayType(action)),
+                    ]
+                ),
+            )
+        ]
+    )
+
+
+RECORDS = records()
 
 # Headers of each tabular feed and the type each cell is cast to.
 GAME_LOG_HEADERS = [

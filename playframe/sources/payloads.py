@@ -95,8 +95,8 @@ def result_set_rows(
     exploded = staged.select(
         *keep,
         *[f"_at_{i}" for i in range(len(headers))],
-        F.posexplode("rows").alias("_pos", "_row"),
-    )
+        F.posexplode_outer("rows").alias("_pos", "_row"),
+    ).where(F.col("_pos").isNotNull())
     cells = [
         F.get(F.col("_row"), F.col(f"_at_{i}")).cast(t).alias(snake_case(h))
         for i, (h, t) in enumerate(headers)
@@ -104,9 +104,10 @@ def result_set_rows(
     return exploded.select(*keep, *[F.col("_pos").alias(p) for p in pos], *cells)
 
 
-def v3_games(current_v3: DataFrame, keep: Sequence[str] = META) -> DataFrame:
-    """One row per current v3 response: ``game_id`` and the ``actions`` array."""
-    game = F.from_json(F.col("body"), schemas.RECORDS)["game"]
+def v3_games(current_v3: DataFrame, keep: Sequence[str] = META, fields: Sequence[str] | None = None) -> DataFrame:
+    """One row per current v3 response: ``game_id`` and the ``actions`` array, with
+    all action fields or only the raw ``fields`` named."""
+    game = F.from_json(F.col("body"), schemas.records(fields))["game"]
     missing = game.isNull() | game["actions"].isNull()
     actions = _guard(missing, [schemas.PBP_V3], "game.actions", game["actions"])
     return current_v3.select(*keep, game["gameId"].alias("game_id"), actions.alias("actions"))
@@ -115,13 +116,25 @@ def v3_games(current_v3: DataFrame, keep: Sequence[str] = META) -> DataFrame:
 V3_COLUMNS = [(snake_case(n), n) for n, _ in schemas.V3_ACTION_FIELDS]
 
 
+def outer_positions(df: DataFrame, position: str) -> DataFrame:
+    """Drops the single null row an outer explode gives for an empty or null array.
+
+    Outer generators are used on purpose: for a plain explode the optimizer infers
+    a ``size(array) > 0`` filter and pushes it towards the scan, where it would
+    parse every stored body, current or not, before the current ones are chosen.
+    A filter on the generated position cannot move below the explode.
+    """
+    return df.where(F.col(position).isNotNull())
+
+
 def explode_actions(games: DataFrame) -> DataFrame:
     """One row per action: the game's other columns, ``ordinal`` (0-based array
     position) and every action field under its snake-cased name."""
     others = [c for c in games.columns if c != "actions"]
-    exploded = games.select(*others, F.posexplode("actions").alias("ordinal", "_a"))
+    present = set(games.schema["actions"].dataType.elementType.fieldNames())
+    exploded = outer_positions(games.select(*others, F.posexplode_outer("actions").alias("ordinal", "_a")), "ordinal")
     return exploded.select(
-        *others, "ordinal", *[F.col("_a")[raw].alias(name) for name, raw in V3_COLUMNS]
+        *others, "ordinal", *[F.col("_a")[raw].alias(name) for name, raw in V3_COLUMNS if raw in present]
     )
 
 

@@ -27,10 +27,24 @@ BROADCAST_KEYS_CONF = "playframe.current.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
 
+JSON_WHITESPACE = " \t\n\r"
+
+
 def parses_as_json(body: str | Column = "body") -> Column:
-    """True when the body is JSON other than ``null``; null, empty and HTML bodies are false."""
-    v = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
-    return F.coalesce(v.isNotNull() & ~F.is_variant_null(v), F.lit(False))
+    """True when the body is JSON other than ``null``; null, empty and HTML bodies are false.
+
+    Objects and arrays, nearly every body, are validated by functions that skip
+    nested values without building them; any other text gets a full parse.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    first = F.substring(F.ltrim(b, F.lit(JSON_WHITESPACE)), 1, 1)
+    v = F.try_parse_json(b)
+    return F.coalesce(
+        F.when(first == "{", F.json_object_keys(b).isNotNull())
+        .when(first == "[", F.json_array_length(b).isNotNull())
+        .otherwise(v.isNotNull() & ~F.is_variant_null(v)),
+        F.lit(False),
+    )
 
 
 def is_usable() -> Column:
@@ -39,7 +53,7 @@ def is_usable() -> Column:
 
 def json_kind(body: str | Column = "body") -> Column:
     """Kind of a parsed top-level JSON value, read from its first significant character."""
-    first = F.substring(F.ltrim(F.col(body) if isinstance(body, str) else body, F.lit(" \t\n\r")), 1, 1)
+    first = F.substring(F.ltrim(F.col(body) if isinstance(body, str) else body, F.lit(JSON_WHITESPACE)), 1, 1)
     return (
         F.when(first == "{", "object")
         .when(first == "[", "array")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ def snapshot_scores(stream: DataFrame) -> DataFrame:
     ``max_by`` over ``(fetched_at, response_id)`` means a snapshot arriving late,
     with an older fetch time, never replaces a newer one.
     """
-    games = v3_games(stream.where((F.col("endpoint") == schemas.PBP_V3) & is_usable()))
+    games = v3_games(
+        stream.where((F.col("endpoint") == schemas.PBP_V3) & is_usable()), fields=("scoreHome", "scoreAway")
+    )
     home, away = last_score()
     rows = games.select(
         "game_id",
@@ -80,7 +84,7 @@ def run_plays_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     the current pointers, so a newer snapshot replaces a game's plays without
     deleting files.
     """
-    from playframe.plans.plays import plays_from_games
+    from playframe.plans.plays import PLAY_FIELDS, plays_from_games
     from playframe.sources.payloads import v2_participants
     from playframe.sources.tables import api_responses
 
@@ -100,13 +104,15 @@ def run_plays_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
         changed_games = moved.select(F.col("request_key").alias("game_id")).distinct()
         v3 = bodies.where(F.col("endpoint") == schemas.PBP_V3)
         v2 = bodies.where(F.col("endpoint") == schemas.PBP_V2)
-        games = v3_games(v3, keep=["response_id"]).withColumnRenamed("response_id", "v3_response_id")
+        games = v3_games(v3, keep=["response_id"], fields=PLAY_FIELDS).withColumnRenamed(
+            "response_id", "v3_response_id"
+        )
         games = games.join(changed_games, "game_id", "left_semi")
         parts = v2_participants(v2.withColumn("request_key", F.col("request_key")))
         v2_ids = v2.select(F.col("request_key").alias("game_id"), F.col("response_id").alias("v2_response_id"))
         plays = plays_from_games(games.drop("v3_response_id"), parts)
         plays = plays.join(games.select("game_id", "v3_response_id"), "game_id").join(v2_ids, "game_id", "left")
-        plays.write.parquet(f"{plays_root}/{batch_id}-{__import__('uuid').uuid4().hex}")
+        plays.write.parquet(f"{plays_root}/{batch_id}-{uuid.uuid4().hex}")
         pointers.commit(merged, str(batch_id))
 
     q = (
