@@ -31,25 +31,37 @@ def elo_games(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fold(state: dict[str, float], k: float, start: float):
-    """Folds one date-ordered chunk of games into the ratings; yields the new ratings."""
+def _fold(state: dict[str, list], k: float, start: float):
+    """Folds one date-ordered chunk of games into ``{team: [rating, games]}``; yields
+    the new state."""
 
     def run(batches):
-        ratings = dict(state)
+        teams = {t: list(v) for t, v in state.items()}
         frames = list(batches)
         if not frames:
             return
         chunk = pd.concat(frames).sort_values(["date", "game_id", "season", "home", "away"], kind="stable")
         for home, away, won in zip(chunk["home"], chunk["away"], chunk["home_won"]):
-            rh, ra = ratings.get(home, start), ratings.get(away, start)
-            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0))
+            h = teams.setdefault(home, [start, 0])
+            a = teams.setdefault(away, [start, 0])
+            expected = 1.0 / (1.0 + 10.0 ** ((a[0] - h[0]) / 400.0))
             delta = k * ((1.0 if won else 0.0) - expected)
-            ratings[home], ratings[away] = rh + delta, ra - delta
-        yield pd.DataFrame({"team": list(ratings), "rating": list(ratings.values())})
+            h[0], a[0] = h[0] + delta, a[0] - delta
+            h[1], a[1] = h[1] + 1, a[1] + 1
+        yield pd.DataFrame(
+            {
+                "team": list(teams),
+                "rating": [v[0] for v in teams.values()],
+                "games": [v[1] for v in teams.values()],
+            }
+        )
 
     return run
 
 
+STATE_SCHEMA = "team string, rating double, games bigint"
+
+
 def team_elo(
     spark: SparkSession, data_dir: str, *, k: float = ELO_K, start: float = ELO_START,
     games_per_step: int = ELO_GAMES_PER_STEP,
@@ -57,30 +69,33 @@ def team_elo(
     """Elo rating of every team after its last game, and games played.
 
     Ratings depend on every earlier game, so the pass is sequential by nature.
-    Games are range-partitioned by date into chunks and checkpointed; one step
-    folds one chunk in one task, starting from the ratings the previous step
-    returned.  Only the ratings (one number per team) reach the driver.
+    Games are range-partitioned by date into chunks of at most ``games_per_step``
+    and checkpointed; one step folds one chunk in one task, starting from the
+    state the previous step returned.  Only that state (a rating and a game count
+    per team) reaches the driver.
     """
-    games = elo_games(spark, data_dir).where(F.col("home").isNotNull() & F.col("away").isNotNull())
+    checkpoint_root(spark)
+    # Counted and then folded: computed once into the shared checkpoint folder.
+    games = elo_games(spark, data_dir).where(F.col("home").isNotNull() & F.col("away").isNotNull()).checkpoint()
     n = games.count()
     steps = max(1, math.ceil(n / games_per_step))
-    ordered = games.repartitionByRange(steps, "date", "game_id").withColumn("_step", F.spark_partition_id())
-    if steps > 1:
-        # Every step reads the ordered games again: keep them in the shared checkpoint folder.
-        checkpoint_root(spark)
-        ordered = ordered.checkpoint()
-    ratings: dict[str, float] = {}
-    for step in range(steps):
-        chunk = ordered.where(F.col("_step") == step).drop("_step").coalesce(1)
-        rows = chunk.mapInPandas(_fold(ratings, k, start), "team string, rating double").collect()
-        ratings.update({r["team"]: r["rating"] for r in rows})
-    played = (
-        games.select(F.explode(F.array("home", "away")).alias("team")).groupBy("team").agg(F.count(F.lit(1)).alias("games"))
-    )
-    final = spark.createDataFrame(
-        pd.DataFrame({"team": list(ratings), "rating": list(ratings.values())}), "team string, rating double"
+    if steps == 1:
+        chunks = [games.coalesce(1)]
+    else:
+        ordered = (
+            games.repartitionByRange(steps, "date", "game_id")
+            .withColumn("_step", F.spark_partition_id())
+            .checkpoint()
+        )
+        chunks = [ordered.where(F.col("_step") == i).drop("_step").coalesce(1) for i in range(steps)]
+    state: dict[str, list] = {}
+    for chunk in chunks:
+        rows = chunk.mapInPandas(_fold(state, k, start), STATE_SCHEMA).collect()
+        state.update({r["team"]: [r["rating"], r["games"]] for r in rows})
+    frame = pd.DataFrame(
+        {"team": list(state), "rating": [v[0] for v in state.values()], "games": [v[1] for v in state.values()]}
     )
-    return final.join(played, "team")
+    return spark.createDataFrame(frame, STATE_SCHEMA)
 
 
 def beat_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
