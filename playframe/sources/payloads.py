@@ -55,8 +55,12 @@ def with_result_set(current: DataFrame, keep: Sequence[str] = META) -> DataFrame
 
 
 def header_index(name: str) -> Column:
-    """0-based position of a header in this response, -1 when absent."""
-    return (F.array_position(F.col("headers"), F.lit(name)) - 1).cast("int")
+    """0-based position of a header in this response, -1 when absent.
+
+    Never null: a filter on a cell would otherwise let the optimizer infer that the
+    position is not null and push that test, which parses the body, towards the scan.
+    """
+    return F.coalesce((F.array_position(F.col("headers"), F.lit(name)) - 1).cast("int"), F.lit(-1))
 
 
 def cells_at(rows: Column, *indexes: Column) -> Column:
