@@ -112,9 +112,14 @@ def v3_games(current_v3: DataFrame, keep: Sequence[str] = META, fields: Sequence
     """One row per current v3 response: ``game_id`` and the ``actions`` array, with
     all action fields or only the raw ``fields`` named."""
     game = F.from_json(F.col("body"), schemas.records(fields))["game"]
-    missing = game.isNull() | game["actions"].isNull()
-    actions = _guard(missing, [schemas.PBP_V3], "game.actions", game["actions"])
-    return current_v3.select(*keep, game["gameId"].alias("game_id"), actions.alias("actions"))
+    missing = game.isNull() | game["actions"].isNull() | game["gameId"].isNull()
+    actions = _guard(missing, [schemas.PBP_V3], "game.gameId and game.actions", game["actions"])
+    # A usable body without a game id fails through the guard, so the fallback
+    # never reaches results.  It makes the column non-nullable, so the null test
+    # that a join on game_id implies is folded away instead of being pushed towards
+    # the scan, where it would parse every stored body.
+    game_id = F.coalesce(game["gameId"], F.lit(""))
+    return current_v3.select(*keep, game_id.alias("game_id"), actions.alias("actions"))
 
 
 V3_COLUMNS = [(snake_case(n), n) for n, _ in schemas.V3_ACTION_FIELDS]
