@@ -48,9 +48,10 @@ PLAYER_INDEX = T.StructType(
     ]
 )
 
-# Tabular envelope: cells are read as JSON text and cast per column afterwards, so
-# that text such as "0022300001" keeps its zeros and one response's header order
-# never decides another's types.
+# Tabular envelope: cells are read as variants (cheap to build) and turned into
+# text only when a column uses them, then cast per column; text such as
+# "0022300001" keeps its zeros and one response's header order never decides
+# another's types.
 TABULAR = T.StructType(
     [
         T.StructField(
@@ -59,7 +60,7 @@ TABULAR = T.StructType(
                 T.StructType(
                     [
                         T.StructField("headers", T.ArrayType(T.StringType())),
-                        T.StructField("rowSet", T.ArrayType(T.ArrayType(T.StringType()))),
+                        T.StructField("rowSet", T.ArrayType(T.ArrayType(T.VariantType()))),
                     ]
                 )
             ),

@@ -63,9 +63,14 @@ def header_index(name: str) -> Column:
     return F.coalesce((F.array_position(F.col("headers"), F.lit(name)) - 1).cast("int"), F.lit(-1))
 
 
+def cell_text(cell: Column) -> Column:
+    """A cell as text: JSON strings unquoted, numbers as their JSON text, null as null."""
+    return cell.cast("string")
+
+
 def cells_at(rows: Column, *indexes: Column) -> Column:
-    """For every row, the cells at the given (per-response) positions, as a struct
-    with fields ``c0``, ``c1``, ...
+    """For every row, the cells at the given (per-response) positions as text, in a
+    struct with fields ``c0``, ``c1``, ...
 
     The positions are repeated into arrays beside the rows before the lambda runs.
     Referring to them from inside the lambda instead would let the optimizer inline
@@ -76,7 +81,8 @@ def cells_at(rows: Column, *indexes: Column) -> Column:
         rows.alias("r"), *[F.array_repeat(ix, n).alias(f"i{k}") for k, ix in enumerate(indexes)]
     )
     return F.transform(
-        zipped, lambda e: F.struct(*[F.get(e["r"], e[f"i{k}"]).alias(f"c{k}") for k in range(len(indexes))])
+        zipped,
+        lambda e: F.struct(*[cell_text(F.get(e["r"], e[f"i{k}"])).alias(f"c{k}") for k in range(len(indexes))]),
     )
 
 
@@ -102,7 +108,7 @@ def result_set_rows(
         F.posexplode_outer("rows").alias("_pos", "_row"),
     ).where(F.col("_pos").isNotNull())
     cells = [
-        F.get(F.col("_row"), F.col(f"_at_{i}")).cast(t).alias(snake_case(h))
+        cell_text(F.get(F.col("_row"), F.col(f"_at_{i}"))).cast(t).alias(snake_case(h))
         for i, (h, t) in enumerate(headers)
     ]
     return exploded.select(*keep, *[F.col("_pos").alias(p) for p in pos], *cells)
