@@ -48,7 +48,9 @@ def upsert_by_key(table: VersionedTable, updates: DataFrame, key: str, batch: st
     table.commit(kept.unionByName(updates), batch)
 
 
-def run_live_game_scores(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_live_game_scores(
+    spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     table = VersionedTable(spark, f"{out_dir}/scores", SCORES_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +58,7 @@ def run_live_game_scores(spark: SparkSession, data_dir: str, out_dir: str) -> Da
             upsert_by_key(table, batch, "game_id", str(batch_id))
 
     q = (
-        snapshot_scores(read_stream(spark, data_dir, "api_responses"))
+        snapshot_scores(read_stream(spark, data_dir, "api_responses", max_files_per_trigger=max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(write)
@@ -73,50 +75,69 @@ def live_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POINTER_SCHEMA = "endpoint string, request_key string, response_id bigint, fetched_at timestamp"
 
+# Snapshot bodies are stored in this many hash buckets of the game key, so that a
+# batch reads back only the buckets of the games it rebuilds.
+SNAPSHOT_BUCKETS = 64
 
-def run_plays_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+
+def _bucket(key: str = "request_key"):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(SNAPSHOT_BUCKETS))
+
+
+def run_plays_stream(
+    spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keeps the plays table current as play-by-play responses arrive.
 
-    Each batch merges the newest usable snapshot per feed and game into a pointer
-    table; games whose v2 or v3 pointer moved are rebuilt from the stored bodies
-    those pointers name and written as a new attempt folder.  A game's plays carry
-    the snapshot ids they were built from, and the table shows only rows built from
-    the current pointers, so a newer snapshot replaces a game's plays without
-    deleting files.
+    Each batch keeps the newest usable snapshot per feed and game.  New snapshot
+    bodies are appended to a store bucketed by game key, and the pointer table
+    (one small row per feed and game) is merged.  Only games whose v2 or v3
+    pointer moved are rebuilt: their current bodies are read back from the
+    snapshot store, where the join on the bucket lets Spark prune every other
+    bucket.  A game's plays carry the snapshot ids they were built from, and the
+    table shows only rows built from the current pointers, so a newer snapshot
+    replaces a game's plays without deleting files.
     """
     from playframe.plans.plays import PLAY_FIELDS, plays_from_games
     from playframe.sources.payloads import v2_participants
-    from playframe.sources.tables import api_responses
 
     pointers = VersionedTable(spark, f"{out_dir}/pointers", POINTER_SCHEMA)
+    snapshots = f"{out_dir}/snapshots"
     plays_root = f"{out_dir}/plays"
-    stored = api_responses(spark, data_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in pointers.done_batches():
             return
-        fresh = latest_ids(batch.where(is_usable()).select("endpoint", "request_key", "fetched_at", "response_id"))
+        ok = batch.where(is_usable())
+        newest = latest_ids(ok.select("endpoint", "request_key", "fetched_at", "response_id"))
         old = pointers.latest()
-        merged_all = old.unionByName(fresh.select(*old.columns))
-        merged = latest_ids(merged_all).select(*old.columns)
+        merged = latest_ids(old.unionByName(newest.select(*old.columns))).select(*old.columns)
         moved = merged.join(old, ["endpoint", "request_key", "response_id"], "left_anti")
-        bodies = stored.join(merged.select("response_id"), "response_id", "left_semi")
-        changed_games = moved.select(F.col("request_key").alias("game_id")).distinct()
+        fresh = ok.join(moved.select("response_id"), "response_id", "left_semi")
+        fresh.select("response_id", "endpoint", "request_key", "body", _bucket().alias("bucket")).write.mode(
+            "append"
+        ).partitionBy("bucket").parquet(snapshots)
+        changed = moved.select("request_key").distinct()
+        wanted = merged.join(changed, "request_key", "left_semi").withColumn("bucket", _bucket())
+        stored = spark.read.parquet(snapshots)
+        bodies = (
+            stored.join(F.broadcast(wanted.select("bucket", "response_id")), ["bucket", "response_id"], "left_semi")
+            .dropDuplicates(["response_id"])
+            .withColumn("status_code", F.lit(200))
+        )
         v3 = bodies.where(F.col("endpoint") == schemas.PBP_V3)
         v2 = bodies.where(F.col("endpoint") == schemas.PBP_V2)
         games = v3_games(v3, keep=["response_id"], fields=PLAY_FIELDS).withColumnRenamed(
             "response_id", "v3_response_id"
         )
-        games = games.join(changed_games, "game_id", "left_semi")
-        parts = v2_participants(v2.withColumn("request_key", F.col("request_key")))
         v2_ids = v2.select(F.col("request_key").alias("game_id"), F.col("response_id").alias("v2_response_id"))
-        plays = plays_from_games(games.drop("v3_response_id"), parts)
+        plays = plays_from_games(games.drop("v3_response_id"), v2_participants(v2))
         plays = plays.join(games.select("game_id", "v3_response_id"), "game_id").join(v2_ids, "game_id", "left")
         plays.write.parquet(f"{plays_root}/{batch_id}-{uuid.uuid4().hex}")
         pointers.commit(merged, str(batch_id))
 
     q = (
-        read_stream(spark, data_dir, "api_responses")
+        read_stream(spark, data_dir, "api_responses", max_files_per_trigger=max_files_per_trigger)
         .where(F.col("endpoint").isin(schemas.PBP_V2, schemas.PBP_V3))
         .writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(write)

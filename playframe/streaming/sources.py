@@ -10,7 +10,9 @@ from playframe import schemas
 from playframe.sources.tables import table_path
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, schema=schemas.RESPONSES) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, table: str, schema=schemas.RESPONSES, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """A file stream over one stored table.
 
     A table stored as a folder of files is streamed as that folder; a table stored
@@ -18,6 +20,8 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, schema=schemas.R
     """
     path = table_path(data_dir, table)
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

@@ -57,3 +57,36 @@ def test_plays_stream_matches_plays_table(spark, data_root, scratch):
     assert streamed.count() == batch.count()
     cols = ["game_id", "ordinal", "action_id", "type", "points"]
     assert _rows(streamed.select(*cols).orderBy(*key)) == _rows(batch.select(*cols))
+
+
+def test_newer_snapshot_replaces_a_games_plays(spark, scratch):
+    import json
+    from datetime import datetime
+
+    from playframe import schemas
+
+    def v3(gid, n, home):
+        acts = [{"actionNumber": i + 1, "actionType": "Made Shot", "scoreHome": str(home * (i + 1)), "scoreAway": "0",
+                 "shotValue": 2, "clock": "PT10M00.00S", "period": 1} for i in range(n)]
+        return json.dumps({"game": {"gameId": gid, "actions": acts}})
+
+    # Made-up fetches: G1 first with two actions, then again with three; G2 arrives late
+    # with an older fetch time than G1's newer snapshot, and must still be kept.
+    first = [(1, "playbyplayv3", "G1", datetime(2026, 6, 19, 20, 0), 200, v3("G1", 2, 2))]
+    second = [
+        (2, "playbyplayv3", "G1", datetime(2026, 6, 19, 20, 5), 200, v3("G1", 3, 2)),
+        (3, "playbyplayv3", "G2", datetime(2026, 6, 19, 19, 0), 200, v3("G2", 1, 3)),
+        (4, "playbyplayv3", "G1", datetime(2026, 6, 19, 19, 59), 200, v3("G1", 5, 2)),
+    ]
+    data = f"{scratch}/data"
+    spark.createDataFrame(first, schemas.RESPONSES).coalesce(1).write.parquet(f"{data}/api_responses.parquet")
+    spark.createDataFrame(second, schemas.RESPONSES).coalesce(1).write.mode("append").parquet(f"{data}/api_responses.parquet")
+    out = f"{scratch}/out"
+    got = live.run_plays_stream(spark, data, out, max_files_per_trigger=1)
+    counts = {r["game_id"]: r["count"] for r in got.groupBy("game_id").count().collect()}
+    assert counts == {"G1": 3, "G2": 1}
+    assert {r["v3_response_id"] for r in got.collect()} == {2, 3}
+    again = live.run_plays_stream(spark, data, out, max_files_per_trigger=1)
+    assert _rows(again) == _rows(got)
+    scores = live.run_live_game_scores(spark, data, f"{scratch}/scores", max_files_per_trigger=1)
+    assert {(r["game_id"], r["actions"]) for r in scores.collect()} == {("G1", 3), ("G2", 1)}
