@@ -21,7 +21,7 @@ ELO_GAMES_PER_STEP = 500_000
 DAMPING = 0.85
 # Up to this many teams the PageRank system is solved exactly in one task; the
 # edge list it receives is bounded by the square of this number.
-PAGERANK_DENSE_MAX_TEAMS = 4_000
+PAGERANK_DENSE_MAX_TEAMS = 1_000
 
 
 def elo_games(spark: SparkSession, data_dir: str) -> DataFrame:

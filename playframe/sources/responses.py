@@ -128,5 +128,5 @@ def select_by_keys(responses: DataFrame, keys: DataFrame) -> DataFrame:
 
 def pending_keys(keys: DataFrame, responses: DataFrame) -> DataFrame:
     """Keys with no usable stored response, matched exactly on endpoint and key."""
-    done = usable(responses).select(*KEY)
+    done = usable(responses).select(*KEY).distinct()
     return keys.join(done, KEY, "left_anti")

@@ -403,3 +403,15 @@ def test_validation_and_requests(spark, d):
     same(ingest.validate_responses(spark, d), [(r["response_id"], r["endpoint"], r["request_key"], verdict[r["response_id"]], r["response_id"] in cur) for r in rows])
     wanted = {(r["endpoint"], r["request_key"]) for r in P.table(d, "fetch_requests")}
     same(ingest.responses_for_requests(spark, d), [(k[0], k[1], v[1]) for k, v in best.items() if k in wanted])
+
+
+def test_consecutive_pairs_across_buckets(spark):
+    from playframe.plans.players import consecutive_pairs
+
+    # One key with many rows and a few small ones: every row must see its predecessor.
+    rows = [("hot", i, i * 10) for i in range(200)] + [("a", 1, 5), ("a", 2, 6), ("b", 1, 7)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = {(r["k"], r["t"]): r["prev"] for r in consecutive_pairs(df, "k", ["t"], "v", 7).collect()}
+    want = {("hot", i): (None if i == 0 else (i - 1) * 10) for i in range(200)}
+    want.update({("a", 1): None, ("a", 2): 5, ("b", 1): None})
+    assert got == want
