@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playframe import schemas
+from playframe.functions.text import snake_case
 from playframe.functions.values import iso_date, matchup_part, season_year
 from playframe.sources.payloads import result_set_rows
 from playframe.sources.responses import current_responses
@@ -184,3 +185,63 @@ def season_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("fetches"))
     )
     return per_label.join(fetches, "label", "left")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Rows of each season label's current game-finder response, cells placed by that
+# response's own headers.
+
+
+def _cell_sql(header: str, sql_type: str | None) -> str:
+    cell = f"json_extract_string(row, '$[' || (list_position(headers, '{header}') - 1) || ']')"
+    return cell if sql_type is None else f"CAST({cell} AS {sql_type})"
+
+
+_SQL_TYPES = {"bigint": "BIGINT", "double": "DOUBLE", "string": None}
+
+GAME_LOG_ROWS_SQL = """
+WITH usable AS (
+  SELECT * FROM season_responses
+  WHERE endpoint = 'leaguegamefinder' AND status_code = 200 AND body IS NOT NULL
+    AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) <> 'NULL' END, false)
+), cur AS (
+  SELECT * FROM usable
+  QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC, response_id DESC) = 1
+), rs AS (
+  SELECT request_key, CAST(json_extract(body, '$.resultSets[0].headers') AS VARCHAR[]) AS headers,
+         json_extract(body, '$.resultSets[0].rowSet') AS rows_json
+  FROM cur
+), r AS (
+  SELECT request_key, headers, json_extract(rows_json, '$[' || i || ']') AS row
+  FROM rs, range(CAST(json_array_length(rows_json) AS BIGINT)) t(i)
+)
+SELECT request_key, """ + ",\n       ".join(
+    f"{_cell_sql(h, _SQL_TYPES[t.simpleString()])} AS {snake_case(h)}" for h, t in schemas.GAME_LOG_HEADERS
+) + "\nFROM r"
+
+RAW_GAMES_SQL = f"SELECT * EXCLUDE (request_key) FROM ({GAME_LOG_ROWS_SQL})"
+
+GAMES_ROWS_SQL = f"""
+SELECT CAST(game_date AS DATE) AS date, string_split(matchup, ' ')[1] AS home,
+       string_split(matchup, ' ')[3] AS away,
+       CASE wl WHEN 'W' THEN string_split(matchup, ' ')[1] WHEN 'L' THEN string_split(matchup, ' ')[3] END AS winner,
+       game_id, CAST(right(season_id, 4) AS BIGINT) AS season
+FROM ({GAME_LOG_ROWS_SQL})
+WHERE string_split(matchup, ' ')[2] = 'vs.' AND wl IN ('W', 'L')
+"""
+
+GAMES_TABLE_SQL = f"SELECT * FROM ({GAMES_ROWS_SQL}) ORDER BY date DESC NULLS FIRST, game_id"
+
+HOME_WIN_SHARE_SQL = f"""
+SELECT season, count(*) AS games, count(*) FILTER (WHERE winner = home) AS home_wins,
+       CAST(count(*) FILTER (WHERE winner = home) AS DOUBLE) / count(*) AS share
+FROM (SELECT DISTINCT * FROM ({GAMES_ROWS_SQL})) GROUP BY season
+"""
+
+TEAM_SEASON_RECORDS_SQL = f"""
+WITH g AS (SELECT DISTINCT * FROM ({GAMES_ROWS_SQL})),
+sides AS (SELECT season, winner, unnest([home, away]) AS team FROM g)
+SELECT season, team, count(*) AS games, count(*) FILTER (WHERE winner = team) AS wins,
+       count(*) - count(*) FILTER (WHERE winner = team) AS losses
+FROM sides WHERE team IS NOT NULL GROUP BY season, team
+"""
