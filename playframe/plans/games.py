@@ -187,7 +187,7 @@ def season_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_label.join(fetches, "label", "left")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements
 # Rows of each season label's current game-finder response, cells placed by that
 # response's own headers.
 

@@ -393,7 +393,7 @@ def plays_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_plays_by_season(spark, data_dir, run_dir(spark, "plays_by_season"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements
 # v3 actions of each game's current response, flattened with their 0-based position.
 
 V3_ACTIONS_SQL = """
