@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from playframe.plans import games as G
 from playframe.plans import ingest, players, plays, summaries
@@ -415,3 +416,44 @@ def test_consecutive_pairs_across_buckets(spark):
     want = {("hot", i): (None if i == 0 else (i - 1) * 10) for i in range(200)}
     want.update({("a", 1): None, ("a", 2): 5, ("b", 1): None})
     assert got == want
+
+
+def test_recent_game_plays_picks_newest_games_with_play_by_play(spark, d):
+    with_pbp = {v["game"]["gameId"] for _, (r, v) in P.current(d, "playbyplayv3").items()}
+    rows = [((None if g[1] is None else dt.date.fromisoformat(g[1])), g[5]) for g in P.games(d) if g[5] in with_pbp]
+    rows.sort(key=lambda r: (r[0] is not None, -(r[0].toordinal() if r[0] else 0), r[1]))
+    chosen = {gid for _, gid in rows[:30]}
+    got = plays.recent_game_plays(spark, d)
+    assert {r["game_id"] for r in got.select("game_id").distinct().collect()} == chosen
+    want_rows = sum(1 for gid, _, _ in P.actions(d) if gid in chosen)
+    assert got.count() == want_rows
+
+
+def test_plays_by_season_partitions_by_catalogue_season(spark, data_root, scratch):
+    d = f"{data_root}/sf0.01"
+    seasons = {}
+    for g in P.games(d):
+        seasons[g[5]] = min(seasons.get(g[5], g[6]), g[6])
+    written = plays.write_plays_by_season(spark, d, f"{scratch}/plays")
+    got = {(r["game_id"], r["season"]) for r in written.select("game_id", "season").distinct().collect()}
+    games_with_plays = {gid for gid, _, _ in P.actions(d)}
+    assert got == {(gid, seasons.get(gid)) for gid in games_with_plays}
+    assert written.count() == len(P.actions(d))
+
+
+def test_hourly_fetch_stats(spark, data_root, scratch):
+    from playframe.streaming import monitoring
+
+    d = f"{data_root}/sf0.01"
+    stats = defaultdict(lambda: [0, 0, 0])
+    for r in P.table(d, "api_responses"):
+        hour = r["fetched_at"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        s = stats[(hour, r["endpoint"], r["status_code"])]
+        s[0] += 1
+        if r["body"] is not None:
+            n = len(r["body"].encode("utf-8"))
+            s[1] += n
+            s[2] = max(s[2], n)
+    got = monitoring.run_hourly_fetch_stats(spark, d, scratch)
+    got = got.select(F.col("hour").cast("string").alias("hour"), "endpoint", "status_code", "fetches", "body_bytes", "max_body_bytes")
+    same(got, [(str(h), e, c, *v) for (h, e, c), v in stats.items()])
