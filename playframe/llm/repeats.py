@@ -15,7 +15,7 @@ edge of a repeated passage are split into narrower ones and sorted deeper.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playframe.llm.storage import persisted
+from playframe.llm.storage import Workspace, persisted
 
 SEGMENT = 1 << 16
 BASE = 0x9E3779B97F4A7C15
@@ -121,25 +121,20 @@ def _same_document(a: DataFrame, b: DataFrame) -> Column:
     return (a["text_hash"] == b["text_hash"]) & a["doc_id"].eqNullSafe(b["doc_id"])
 
 
-def _repeated(rows: DataFrame, key: str, copies: Column) -> DataFrame:
-    """Values of ``key`` that more than one row, or one row with copies, has."""
-    return persisted(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(copies).alias("n")).where("n > 1").select(key), "repeats")
+def _alike(work: Workspace, rows: DataFrame, key: str, copies: Column) -> DataFrame:
+    """Rows whose value of ``key`` more than one row, or one row with copies, has."""
+    found = work.keep(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(copies).alias("n")).where("n > 1").select(F.col(key).alias("known")))
+    return rows.join(found, rows[key] == found["known"], "left")
 
 
-def _marked(bundles: DataFrame, copies: Column) -> DataFrame:
-    """``bundles`` with ``known`` set where all that a bundle covers stands elsewhere too."""
-    whole = _repeated(bundles, "whole", copies).withColumnRenamed("whole", "known")
-    return persisted(bundles.join(whole, bundles["whole"] == whole["known"], "left"), "repeats")
-
-
-def _to_split(marked: DataFrame, digit: str) -> DataFrame:
+def _to_split(marked: DataFrame) -> DataFrame:
     """Bundles to sort deeper: those not yet known to repeat, and one copy of each that does.
 
     The copy is there for the others to meet; it is needed only where they share its digit.
     """
     place = [*KEY, "at", "d"]
     edges = marked.where("known is null")
-    copies = marked.where("known is not null").join(edges.select(digit).distinct(), digit, "left_semi")
+    copies = marked.where("known is not null").join(edges.select("digit").distinct(), "digit", "left_semi")
     return edges.select(*place).unionByName(copies.groupBy("whole").agg(F.min(F.struct(*place)).alias("p")).select("p.*"))
 
 
@@ -150,12 +145,13 @@ def _spans(bundles: DataFrame, length: int, width: int) -> DataFrame:
 
 
 def _split(contexts: DataFrame, length: int, width: int, narrower: int) -> DataFrame:
-    """Bundles of ``narrower`` windows inside bundles of ``width``: the bytes they share, and all that they cover.
+    """Bundles of ``narrower`` windows inside bundles of ``width``.
 
     ``contexts`` has the bytes around an anchor, how many stand before it (``lead``), and how
-    far before it the last window of each bundle to split begins (``ranges``).
+    far before it the last window of each bundle to split begins (``ranges``).  ``digit`` is a hash
+    of the bytes that all windows of a bundle share, ``whole`` one of all bytes that they cover.
     """
-    digest = xxhash.xxh3_128_digest
+    short, digest = xxhash.xxh3_64_intdigest, xxhash.xxh3_128_digest
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,15 +164,15 @@ def _split(contexts: DataFrame, length: int, width: int, narrower: int) -> DataF
                         last = d + narrower - 1
                         if d > lead or last < fewest:
                             continue
-                        shared = digest(near[lead - d : lead - last + length], d)
+                        digit = short(near[lead - d : lead - last + length], d) - (1 << 63)
                         whole = digest(near[lead - last : lead - d + length], d) if d >= fewest and last <= lead else None
-                        out.append((doc_id, text_hash, at, d, shared, whole))
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+                        out.append((doc_id, text_hash, at, d, digit, whole))
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
                 columns = zip(*out) if out else [[]] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "text_hash", "at", "d", "shared", "whole"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "text_hash", "at", "d", "digit", "whole"])
 
     columns = contexts.select(*KEY, "at", "lead", "near", "ranges")
-    return columns.mapInArrow(split, "doc_id long, text_hash long, at long, d int, shared binary, whole binary")
+    return columns.mapInArrow(split, "doc_id long, text_hash long, at long, d int, digit long, whole binary")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -184,8 +180,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Spans may touch or overlap; documents without any are left out.
     """
-    texts, widths, one = _keyed(docs), bundle_widths(length), F.lit(1)
-    width = widths[0]
+    texts, widths = _keyed(docs), bundle_widths(length)
+    first = widths[0]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = pa.struct([("at", pa.int64()), ("digit", pa.int64()), ("whole", pa.binary()), ("copies", pa.int32())])
@@ -193,42 +189,50 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, 128):
                 rows = batch.slice(low, 128)
-                found = [_scan_text(t, length, width) for t in rows.column(2).to_pylist()]
+                found = [_scan_text(t, length, first) for t in rows.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(1), pa.array([f[0] for f in found], pa.list_(fields)), pa.array([f[1] for f in found], pa.list_(spans))],
                     names=["doc_id", "text_hash", "anchors", "covered"],
                 )
 
-    scanned = persisted(texts.mapInArrow(scan, SCAN), "repeats")
-    covered = scanned.select(*KEY, F.inline("covered"))
-    anchors = scanned.select(*KEY, F.inline("anchors"))
-    alike = persisted(anchors.join(_repeated(anchors, "digit", F.col("copies")), "digit").withColumn("d", F.lit(0)), "repeats")
-    marked = _marked(alike, F.col("copies"))
-    covered = covered.unionByName(_spans(marked.where("known is not null"), length, width))
-    edges = _to_split(marked, "digit").groupBy(*KEY).agg(F.collect_set("at").alias("places"))
-
     @F.pandas_udf("array<struct<at: long, lead: int, near: binary>>")
     def around(text: pd.Series, places: pd.Series) -> pd.Series:
         out = []
         for t, own in zip(text, places):
             raw = t.encode()
-            out.append([{"at": int(a), "lead": int(min(a, width - 1)), "near": raw[max(0, a - width + 1) : a + length]} for a in own])
+            out.append([{"at": int(a), "lead": int(min(a, first - 1)), "near": raw[max(0, a - first + 1) : a + length]} for a in own])
         return pd.Series(out)
 
-    near = texts.join(edges, _same_document(texts, edges)).select(texts["doc_id"], texts["text_hash"], F.inline(around("text", "places")))
-    contexts = persisted(near, "repeats").withColumn("ranges", F.array(F.lit(0)))
-    for narrower in widths[1:]:
-        bundles = persisted(_split(contexts, length, width, narrower), "repeats")
-        alike = bundles.join(_repeated(bundles, "shared", one), "shared")
-        if narrower > 1:
-            marked = _marked(persisted(alike, "repeats"), one)
-            alike, width = marked.where("known is not null"), narrower
-            deeper = _to_split(marked, "shared").groupBy(*KEY, "at").agg(F.collect_set("d").alias("ranges"))
-            kept = contexts.drop("ranges")
-            same = _same_document(kept, deeper) & (kept["at"] == deeper["at"])
-            contexts = persisted(kept.join(deeper, same).select(*(kept[c] for c in kept.columns), "ranges"), "repeats")
-        covered = covered.unionByName(_spans(alike, length, narrower))
-    return covered.groupBy(*KEY).agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    with Workspace(docs.sparkSession, "repeats") as work:
+        scanned = work.keep(texts.mapInArrow(scan, SCAN))
+        covered = [work.keep(scanned.select(*KEY, F.inline("covered")))]
+        bundles, copies, contexts = work.keep(scanned.select(*KEY, F.inline("anchors"), F.lit(0).alias("d"))), F.col("copies"), None
+        work.drop(scanned)
+        for k, width in enumerate(widths):
+            if width > 1:
+                alike = work.keep(_alike(work, bundles, "digit", copies).where("known is not null").drop("known"))
+                work.drop(bundles)
+                bundles = alike
+            marked = work.keep(_alike(work, bundles, "whole", copies))
+            work.drop(bundles)
+            covered.append(work.keep(_spans(marked.where("known is not null"), length, width)))
+            if width == 1:
+                break
+            deeper = _to_split(marked).groupBy(*KEY, "at").agg(F.collect_set("d").alias("ranges"))
+            if contexts is None:
+                places = deeper.groupBy(*KEY).agg(F.collect_list("at").alias("places"))
+                near = texts.join(places, _same_document(texts, places)).select(texts["doc_id"], texts["text_hash"], F.inline(around("text", "places")))
+                split = work.keep(near.withColumn("ranges", F.array(F.lit(0))))
+            else:
+                kept = contexts.drop("ranges")
+                same = _same_document(kept, deeper) & (kept["at"] == deeper["at"])
+                split = work.keep(kept.join(deeper, same).select(*(kept[c] for c in kept.columns), "ranges"))
+                work.drop(contexts)
+            work.drop(marked)
+            contexts, copies = split, F.lit(1)
+            bundles = work.keep(_split(contexts, length, width, widths[k + 1]))
+        spans = reduce(DataFrame.unionByName, covered).groupBy(*KEY).agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+        return persisted(spans, "repeats")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -240,7 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     repeated rows count as documents of their own and repeat each other, a null ``doc_id`` is
     allowed, and other columns are not read.
     """
-    texts, spans = _keyed(docs), persisted(repeated_spans(docs, length), "repeats")
+    texts, spans = _keyed(docs), repeated_spans(docs, length)
 
     @F.pandas_udf(f"kept binary, removed {SPANS}")
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
