@@ -6,21 +6,38 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import filterfalse
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 ID_BYTES = 4
 
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
+_TWO_SPACES = re.compile(r"\s\s")
 _SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
 
 
+class _Words(dict):
+    """Ids of words that follow ``lead``; words unused for a whole generation are forgotten."""
+
+    def __init__(self, tokenizer, lead: str):
+        self._encode, self._lead, self._older = tokenizer.encode_batch, lead, {}
+
+    def learn(self, words: set[str]) -> None:
+        if len(self) > CACHED_WORDS:
+            self._older = dict(self)
+            self.clear()
+        older, words = self._older, words - self.keys()
+        known = words & older.keys()
+        self.update((w, older[w]) for w in known)
+        new = list(words - known)
+        for word, encoding in zip(new, self._encode([self._lead + w for w in new], add_special_tokens=False)):
+            self[word] = array("I", encoding.ids).tobytes()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
     Tokenizers that split texts at white space before they merge characters give a
-    word the same ids wherever it stands.  Texts are therefore cut at each space that
-    follows a word, and only words that the cache lacks go through the tokenizer.
+    word the same ids wherever it stands.  Texts are therefore cut at line ends and at each
+    space that follows a word, and only words that the cache lacks go through the tokenizer.
     The names of special tokens inside a text are ordinary text.
     """
 
@@ -28,32 +45,27 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._first: dict[str, bytes] = {}
-        self._after_space: dict[str, bytes] = {}
-
-    def _learn(self, cache: dict[str, bytes], words: set[str], lead: str) -> None:
-        new = list(words)
-        found = self._tokenizer.encode_batch([lead + w for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            cache[word] = array("I", encoding.ids).tobytes()
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        self._first, self._after_space = _Words(tokenizer, ""), _Words(tokenizer, " ")
+        self._line_end = array("I", tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers in the machine's (little-endian) order; a null text has none."""
-        if len(self._first) + len(self._after_space) > CACHED_WORDS:
-            self._first.clear()
-            self._after_space.clear()
         pieces = []
         for text in texts:
             text = text or ""
-            pieces.append(_SPACE_AFTER_WORD.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" "))
-        self._learn(self._first, {p[0] for p in pieces} - self._first.keys(), "")
-        unknown: set[str] = set()
-        for p in pieces:
-            unknown.update(filterfalse(self._after_space.__contains__, p[1:]))
-        self._learn(self._after_space, unknown, " ")
-        return [self._first[p[0]] + b"".join(map(self._after_space.__getitem__, p[1:])) for p in pieces]
+            # White space that touches other white space can share a token with it.
+            together = _TWO_SPACES.search(text)
+            pieces.append([_SPACE_AFTER_WORD.split(text)] if together else [line.split(" ") for line in text.split("\n")])
+        lines = [line for p in pieces for line in p]
+        self._first.learn({line[0] for line in lines})
+        words: set[str] = set()
+        for line in lines:
+            words.update(line[1:])
+        self._after_space.learn(words)
+        first, rest = self._first, self._after_space.__getitem__
+        return [self._line_end.join([first[line[0]] + b"".join(map(rest, line[1:])) for line in p]) for p in pieces]
 
 
 @lru_cache(maxsize=2)
