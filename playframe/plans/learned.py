@@ -45,10 +45,10 @@ def shot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shot_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that each held-out shot is made, from a logistic regression on
-    location, distance, shot kind and clock, trained on the other games."""
+    """Probability that each shot is made, from a logistic regression on location,
+    distance, shot kind and clock.  Shots of games marked ``held_out`` were not trained on."""
     shots = shot_features(spark, data_dir)
-    train, test = shots.where(~held_out()), shots.where(held_out())
+    train = shots.where(~held_out())
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="shot_type", outputCol="kind_ix", handleInvalid="keep"),
@@ -61,13 +61,14 @@ def shot_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(test)
+    scored = model.transform(shots)
     return scored.select(
         "game_id",
         "ordinal",
         "shot_type",
         (F.col("label") > 0).alias("made"),
         vector_to_array("probability")[1].alias("probability"),
+        held_out().alias("held_out"),
     )
 
 
@@ -92,10 +93,12 @@ def _as_als_id(c) -> "F.Column":
     return F.when(fits, c.cast("int")).otherwise(F.raise_error(F.lit("player id does not fit ALS ids")))
 
 
-def player_embeddings(spark: SparkSession, data_dir: str, rank: int = 16) -> DataFrame:
+def player_embeddings(spark: SparkSession, data_dir: str, rank: int = 16, hold_out: bool = False) -> DataFrame:
     """A vector per player from implicit-feedback factorisation (ALS) of how often
-    two players appear in the same play, trained on the non-held-out games."""
-    pairs = co_occurrence(spark, data_dir).where(~held_out())
+    two players appear in the same play.  ``hold_out`` leaves a fifth of the games for testing."""
+    pairs = co_occurrence(spark, data_dir)
+    if hold_out:
+        pairs = pairs.where(~held_out())
     counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).cast("float").alias("n"))
     als = ALS(
         rank=rank, implicitPrefs=True, userCol="a", itemCol="b", ratingCol="n",

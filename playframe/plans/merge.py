@@ -30,12 +30,18 @@ def merge_batch(table: VersionedTable, batch: DataFrame, batch_id: str) -> None:
 
 
 def merge_by_month(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
-    """Merges ``responses`` month by month of ``fetched_at`` into the table at ``root``."""
+    """Merges ``responses`` month by month of ``fetched_at`` into the table at ``root``.
+
+    A month is done only for the rows it held: its batch is named by their number and a
+    sum over their ids, so a month that has grown since is merged again.
+    """
     table = VersionedTable(spark, root, CURRENT_SCHEMA)
     month = F.date_format("fetched_at", "yyyy-MM")
-    months = sorted(r[0] for r in responses.select(month.alias("m")).distinct().collect())
+    rows = F.concat_ws("-", F.count("*"), F.sum(F.xxhash64("response_id").cast("decimal(38,0)")))
+    times = F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
+    months = responses.groupBy(month.alias("m")).agg(rows.alias("rows"), *times).orderBy("m").collect()
     for m in months:
-        merge_batch(table, responses.where(month == m), m)
+        merge_batch(table, responses.where(F.col("fetched_at").between(m["first"], m["last"])), f"{m['m']} {m['rows']}")
     return table.latest()
 
 

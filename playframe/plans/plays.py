@@ -361,7 +361,7 @@ def recent_game_plays(spark: SparkSession, data_dir: str, n: int = 30) -> DataFr
     with_pbp = latest_ids(usable(responses.where(F.col("endpoint") == schemas.PBP_V3)).select(
         "endpoint", "request_key", "fetched_at", "response_id")).select(F.col("request_key").alias("game_id"))
     catalogue = games(spark, data_dir).join(with_pbp, "game_id", "left_semi")
-    chosen = newest_first(catalogue).limit(n).select("game_id").distinct()
+    chosen = newest_first(catalogue.dropDuplicates(["game_id"])).limit(n).select("game_id")
     wanted = F.broadcast(chosen.withColumnRenamed("game_id", "request_key"))
     scoped = responses.join(wanted, "request_key", "left_semi")
     v3 = v3_games(current_responses(scoped, schemas.PBP_V3), keep=[], fields=PLAY_FIELDS)

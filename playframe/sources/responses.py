@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 KEY = ["endpoint", "request_key"]
 
-# Above this many candidate keys the current ids are not broadcast; the winners
-# are then chosen by one aggregation that carries the body instead.
+# Above this many candidate keys the current ids are shuffled, not broadcast.
 BROADCAST_KEYS_CONF = "playframe.current.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
@@ -34,17 +33,17 @@ def parses_as_json(body: str | Column = "body") -> Column:
     """True when the body is JSON other than ``null``; null, empty and HTML bodies are false.
 
     Objects and arrays, nearly every body, are validated by functions that skip
-    nested values without building them; any other text gets a full parse.
+    nested values without building them; any other text gets a full parse.  Those
+    functions stop after the first value, so the body is also read as the only and as
+    the first element of an array, which fails if any text follows the value.
     """
     b = F.col(body) if isinstance(body, str) else body
     first = F.substring(F.ltrim(b, F.lit(JSON_WHITESPACE)), 1, 1)
     v = F.try_parse_json(b)
-    return F.coalesce(
-        F.when(first == "{", F.json_object_keys(b).isNotNull())
-        .when(first == "[", F.json_array_length(b).isNotNull())
-        .otherwise(v.isNotNull() & ~F.is_variant_null(v)),
-        F.lit(False),
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    leading = F.json_array_length(F.concat(F.lit("["), b, F.lit(",0]"))) == 2
+    value = F.when(first.isin("{", "["), F.lit(True)).otherwise(v.isNotNull() & ~F.is_variant_null(v))
+    return F.coalesce(value & alone & leading, F.lit(False))
 
 
 def is_usable() -> Column:
@@ -105,20 +104,16 @@ def current_responses(
     The number of keys with a status-200 row bounds the number of current rows.
     Counting it reads three small columns and no body.  Under the bound the
     current ids are broadcast and the bodies are filtered where they are read,
-    with no body shuffle.  Over it, one aggregation keeps the latest usable row
-    per key; partial aggregation collapses repeated fetches of a hot key before
-    the shuffle.
+    with no body shuffle.  Over it, the same ids are joined by a shuffled hash
+    join, so bodies move once and are never sorted.
     """
     rows = scoped(responses, endpoints)
     ok = usable(rows)
     limit = _max_broadcast_keys(rows) if max_broadcast_keys is None else max_broadcast_keys
     bound = rows.where(F.col("status_code") == 200).select(*KEY).distinct().count()
-    if bound <= limit:
-        ids = latest_ids(ok.select(*KEY, "fetched_at", "response_id")).select("response_id")
-        return rows.where(F.col("status_code") == 200).join(F.broadcast(ids), "response_id", "left_semi")
-    order = F.struct("fetched_at", "response_id")
-    best = F.max_by(F.struct(*[F.col(c) for c in rows.columns]), order).alias("r")
-    return ok.groupBy(*KEY).agg(best).select("r.*")
+    ids = latest_ids(ok.select(*KEY, "fetched_at", "response_id")).select("response_id")
+    ids = F.broadcast(ids) if bound <= limit else ids.hint("shuffle_hash")
+    return rows.where(F.col("status_code") == 200).join(ids, "response_id", "left_semi")
 
 
 def select_by_keys(responses: DataFrame, keys: DataFrame) -> DataFrame:

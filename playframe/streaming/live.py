@@ -106,7 +106,7 @@ def run_plays_stream(
     plays_root = f"{out_dir}/plays"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in pointers.done_batches():
+        if str(batch_id) in {b.partition(" ")[0] for b in pointers.done_batches()}:
             return
         ok = batch.where(is_usable())
         newest = latest_ids(ok.select("endpoint", "request_key", "fetched_at", "response_id"))
@@ -121,7 +121,7 @@ def run_plays_stream(
         wanted = merged.join(changed, "request_key", "left_semi").withColumn("bucket", _bucket())
         stored = spark.read.parquet(snapshots)
         bodies = (
-            stored.join(F.broadcast(wanted.select("bucket", "response_id")), ["bucket", "response_id"], "left_semi")
+            stored.join(wanted.select("bucket", "response_id"), ["bucket", "response_id"], "left_semi")
             .dropDuplicates(["response_id"])
             .withColumn("status_code", F.lit(200))
         )
@@ -133,8 +133,10 @@ def run_plays_stream(
         v2_ids = v2.select(F.col("request_key").alias("game_id"), F.col("response_id").alias("v2_response_id"))
         plays = plays_from_games(games.drop("v3_response_id"), v2_participants(v2))
         plays = plays.join(games.select("game_id", "v3_response_id"), "game_id").join(v2_ids, "game_id", "left")
-        plays.write.parquet(f"{plays_root}/{batch_id}-{uuid.uuid4().hex}")
-        pointers.commit(merged, str(batch_id))
+        # The commit names the folder, so plays of a run that stopped before it are never read.
+        folder = f"{batch_id}-{uuid.uuid4().hex}"
+        plays.write.parquet(f"{plays_root}/{folder}")
+        pointers.commit(merged, f"{batch_id} {folder}")
 
     q = (
         read_stream(spark, data_dir, "api_responses", max_files_per_trigger=max_files_per_trigger)
@@ -150,8 +152,9 @@ def run_plays_stream(
 
 def current_plays(spark: SparkSession, out_dir: str) -> DataFrame:
     """The plays table as of the latest commit: rows built from the current snapshots."""
-    pointers = VersionedTable(spark, f"{out_dir}/pointers", POINTER_SCHEMA).latest()
-    plays = spark.read.parquet(f"{out_dir}/plays/*")
+    table = VersionedTable(spark, f"{out_dir}/pointers", POINTER_SCHEMA)
+    pointers = table.latest()
+    plays = spark.read.parquet(*(f"{out_dir}/plays/{b.partition(' ')[2]}" for b in table.done_batches()))
     v3 = pointers.where(F.col("endpoint") == schemas.PBP_V3).select(
         F.col("request_key").alias("game_id"), F.col("response_id").alias("v3_response_id")
     )

@@ -421,7 +421,7 @@ def test_consecutive_pairs_across_buckets(spark):
 def test_recent_game_plays_picks_newest_games_with_play_by_play(spark, d):
     with_pbp = {v["game"]["gameId"] for _, (r, v) in P.current(d, "playbyplayv3").items()}
     rows = [((None if g[1] is None else dt.date.fromisoformat(g[1])), g[5]) for g in P.games(d) if g[5] in with_pbp]
-    rows.sort(key=lambda r: (r[0] is not None, -(r[0].toordinal() if r[0] else 0), r[1]))
+    rows = sorted(set(rows), key=lambda r: (r[0] is not None, -(r[0].toordinal() if r[0] else 0), r[1]))
     chosen = {gid for _, gid in rows[:30]}
     got = plays.recent_game_plays(spark, d)
     assert {r["game_id"] for r in got.select("game_id").distinct().collect()} == chosen

@@ -1,5 +1,7 @@
 """Jobs that write must give the same table when rerun or resumed after a stop."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playframe.plans import merge, plays
@@ -22,7 +24,8 @@ def test_merge_any_batching_and_rerun(spark, data_root, scratch):
     # Rerunning every batch, or one again, commits nothing new.
     commits = VersionedTable(spark, f"{scratch}/a").commits().count()
     merge.merge_by_month(spark, responses, f"{scratch}/a")
-    merge.merge_batch(VersionedTable(spark, f"{scratch}/a", merge.CURRENT_SCHEMA), responses, "2025-07")
+    table = VersionedTable(spark, f"{scratch}/a", merge.CURRENT_SCHEMA)
+    merge.merge_batch(table, responses, min(table.done_batches()))
     assert VersionedTable(spark, f"{scratch}/a").commits().count() == commits
     # Matches the current-response selection of the batch jobs.
     from playframe.sources.responses import current_responses
@@ -31,6 +34,31 @@ def test_merge_any_batching_and_rerun(spark, data_root, scratch):
     assert _rows(by_month) == _rows(expected)
 
 
+def test_merge_takes_newer_rows_of_a_month_it_has_merged(spark, data_root, scratch):
+    responses = all_responses(spark, f"{data_root}/sf0.01")
+    middle = responses.agg(F.percentile("response_id", 0.5)).first()[0]
+    merge.merge_by_month(spark, responses.where(F.col("response_id") <= middle), scratch)
+    merged = merge.merge_by_month(spark, responses, scratch)
+    from playframe.sources.responses import current_responses
+
+    assert _rows(merged) == _rows(current_responses(responses).select("endpoint", "request_key", "response_id", "fetched_at"))
+
+
+def test_plays_stream_stopped_before_its_commit_repeats_nothing(spark, data_root, scratch, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable, "commit", stop)
+        with pytest.raises(StreamingQueryException):
+            live.run_plays_stream(spark, data_dir, scratch)
+    again = live.run_plays_stream(spark, data_dir, scratch)
+    key = ["game_id", "ordinal", "action_id", "type", "points"]
+    assert _rows(again.select(*key)) == _rows(plays.plays_table(spark, data_dir).select(*key))
+
+
 def test_hourly_stats_resume(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.01"
     first = _rows(monitoring.run_hourly_fetch_stats(spark, data_dir, scratch))
