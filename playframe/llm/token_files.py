@@ -89,8 +89,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     """
     spark = docs.sparkSession
     encoded = persisted(encoded_documents(docs, tokenizer, end_id).select("doc_id", "ids"), "token_files")
-    drawn = encoded.select("doc_id", F.substring("ids", 1, SAMPLE_BYTES).alias("ids"))
-    sample = drawn.orderBy(F.xxhash64("doc_id"), "ids").limit(SAMPLE_DOCUMENTS).collect()
+    drawn = encoded.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
+    starts = encoded.select("doc_id", F.substring("ids", 1, SAMPLE_BYTES).alias("ids"))
+    sample = starts.join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "ids").limit(2 * SAMPLE_DOCUMENTS).collect()
     dictionary = train_dictionary([bytes(r["ids"]) for r in sample])
     store, path = open_store(folder)
     store.create_dir(path, recursive=True)
