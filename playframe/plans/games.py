@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from playframe import schemas
 from playframe.functions.text import snake_case
 from playframe.functions.values import iso_date, matchup_part, season_year
+from playframe.sources.keys import season_labels
 from playframe.sources.payloads import result_set_rows
 from playframe.sources.responses import current_responses
 from playframe.sources.tables import season_responses, teams
+from playframe.streaming.store import publish
 
 GAMES_COLUMNS = ["date", "home", "away", "winner", "game_id", "season"]
 
@@ -26,14 +28,19 @@ FIRST_PBP_SEASON = 1996
 LATEST_N = 30
 
 
-def current_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_responses(season_responses(spark, data_dir), schemas.GAME_FINDER)
+def current_game_logs(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    return current_responses(season_responses(spark, data_dir), schemas.GAME_FINDER, keys=labels)
 
 
-def game_log_rows(spark: SparkSession, data_dir: str, keep=("request_key",)) -> DataFrame:
-    """All first-result-set rows of every season label's current response, typed."""
+def game_log_rows(
+    spark: SparkSession, data_dir: str, keep=("request_key",), labels: DataFrame | None = None
+) -> DataFrame:
+    """All first-result-set rows of every season label's current response, typed.
+
+    ``labels`` chooses season labels by its column ``request_key``.
+    """
     return result_set_rows(
-        current_game_logs(spark, data_dir), schemas.GAME_LOG_HEADERS, keep=list(keep), position=None
+        current_game_logs(spark, data_dir, labels), schemas.GAME_LOG_HEADERS, keep=list(keep), position=None
     )
 
 
@@ -42,6 +49,12 @@ def raw_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_log_rows(spark, data_dir, keep=())
 
 
+def game_logs_for_years(spark: SparkSession, data_dir: str, first: int = 1985, last: int = 1999) -> DataFrame:
+    """Game-log rows of the seasons that start in ``first`` to ``last``, regular season and postseason."""
+    labels = season_labels(spark.range(first, last + 1).toDF("year")).select(F.col("label").alias("request_key"))
+    return game_log_rows(spark, data_dir, keep=(), labels=labels)
+
+
 def games_from_log(log: DataFrame, keep=()) -> DataFrame:
     """Completed home-side rows as games: date, home, away, winner, game_id, season.
 
@@ -79,8 +92,7 @@ def games_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_games_table(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Builds the catalogue and writes it; rerunning over the same responses gives
     the same table.  Returns the written table."""
-    games(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return newest_first(spark.read.parquet(out_path))
+    return newest_first(publish(games(spark, data_dir), out_path))
 
 
 def games_since_1996(spark: SparkSession, data_dir: str) -> DataFrame:

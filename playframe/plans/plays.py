@@ -37,7 +37,8 @@ from playframe.sources.payloads import (
     v3_games,
 )
 from playframe.sources.responses import current_responses
-from playframe.sources.tables import api_responses
+from playframe.sources.tables import api_responses, fetch_requests
+from playframe.streaming.store import publish
 
 RAW_V3_COLUMNS = ["game_id", "ordinal"] + [name for name, _ in V3_COLUMNS]
 SHOT_TYPES = ("Made Shot", "Missed Shot")
@@ -53,12 +54,12 @@ SCORE_FIELDS = ("scoreHome", "scoreAway")
 # ---------------------------------------------------------------- inputs
 
 
-def current_v3(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_responses(api_responses(spark, data_dir), schemas.PBP_V3)
+def current_v3(spark: SparkSession, data_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    return current_responses(api_responses(spark, data_dir), schemas.PBP_V3, keys=keys)
 
 
-def current_v2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_responses(api_responses(spark, data_dir), schemas.PBP_V2)
+def current_v2(spark: SparkSession, data_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    return current_responses(api_responses(spark, data_dir), schemas.PBP_V2, keys=keys)
 
 
 def games_v3(spark: SparkSession, data_dir: str, keep=(), fields=None) -> DataFrame:
@@ -332,11 +333,22 @@ def plays_from_games(games: DataFrame, participants: DataFrame) -> DataFrame:
     return df.select(*PLAYS_COLUMNS[:8], *events.dispatch("type"), "ordinal")
 
 
-def plays_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed play-by-play log of every game's current responses."""
-    return plays_from_games(
-        games_v3(spark, data_dir, fields=PLAY_FIELDS), v2_participants(current_v2(spark, data_dir))
+def plays_table(spark: SparkSession, data_dir: str, games: DataFrame | None = None) -> DataFrame:
+    """The typed play-by-play log of every game's current responses.
+
+    ``games`` chooses games by its column ``game_id``; the bodies of others are never parsed.
+    """
+    keys = None if games is None else games.select(F.col("game_id").alias("request_key"))
+    v3 = v3_games(current_v3(spark, data_dir, keys), keep=[], fields=PLAY_FIELDS)
+    return plays_from_games(v3, v2_participants(current_v2(spark, data_dir, keys)))
+
+
+def plays_for_games(spark: SparkSession, data_dir: str, requested_by: str = "manual") -> DataFrame:
+    """The plays of those games that someone requested by hand (or that another job requested)."""
+    asked = fetch_requests(spark, data_dir).where(
+        (F.col("endpoint") == schemas.PBP_V3) & (F.col("requested_by") == requested_by)
     )
+    return plays_table(spark, data_dir, asked.select(F.col("request_key").alias("game_id")))
 
 
 def dispatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,8 +395,7 @@ def plays_with_season(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_plays_by_season(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Writes the plays table partitioned by catalogue season; games missing from the
     catalogue land in the null-season partition."""
-    plays_with_season(spark, data_dir).write.mode("overwrite").partitionBy("season").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return publish(plays_with_season(spark, data_dir), out_path, partition_by=("season",))
 
 
 def plays_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

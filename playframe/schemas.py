@@ -26,6 +26,17 @@ FETCH_REQUESTS = T.StructType(
     ]
 )
 
+PERIOD_LINEUPS = T.StructType(
+    [
+        T.StructField("lineup_id", T.LongType()),
+        T.StructField("game_id", T.StringType()),
+        T.StructField("period", T.LongType()),
+        T.StructField("team_id", T.LongType()),
+        T.StructField("length_s", T.LongType()),
+        T.StructField("starters", T.ArrayType(T.LongType())),
+    ]
+)
+
 TEAMS = T.StructType(
     [
         T.StructField("team_id", T.LongType()),

@@ -88,7 +88,7 @@ def latest_ids(candidates: DataFrame, key: list[str] = KEY) -> DataFrame:
     )
 
 
-def _max_broadcast_keys(df: DataFrame) -> int:
+def max_broadcast_keys_of(df: DataFrame) -> int:
     value = df.sparkSession.conf.get(BROADCAST_KEYS_CONF, None)
     return DEFAULT_MAX_BROADCAST_KEYS if value is None else int(value)
 
@@ -97,28 +97,44 @@ def current_responses(
     responses: DataFrame,
     endpoints: str | Iterable[str] | None = None,
     *,
+    keys: DataFrame | None = None,
     max_broadcast_keys: int | None = None,
 ) -> DataFrame:
-    """The current response of every key, all columns kept.
+    """The current response of every key, or of every ``request_key`` in ``keys``; all columns kept.
 
     The number of keys with a status-200 row bounds the number of current rows.
     Counting it reads three small columns and no body.  Under the bound the
     current ids are broadcast and the bodies are filtered where they are read,
     with no body shuffle.  Over it, the same ids are joined by a shuffled hash
     join, so bodies move once and are never sorted.
+
+    ``keys`` act as a set.  Under the same bound they are broadcast, and only the
+    bodies of matching rows are checked or parsed.
     """
     rows = scoped(responses, endpoints)
-    ok = usable(rows)
-    limit = _max_broadcast_keys(rows) if max_broadcast_keys is None else max_broadcast_keys
-    bound = rows.where(F.col("status_code") == 200).select(*KEY).distinct().count()
+    limit = max_broadcast_keys_of(rows) if max_broadcast_keys is None else max_broadcast_keys
+    fetched = rows.where(F.col("status_code") == 200)
+    candidates = rows if keys is None else _asked_for(fetched, keys, limit)
+    bound = fetched.select(*KEY).distinct().count()
+    ok = candidates.where(is_usable() if keys is None else F.when(F.col("_asked") > 0, is_usable()))
     ids = latest_ids(ok.select(*KEY, "fetched_at", "response_id")).select("response_id")
-    ids = F.broadcast(ids) if bound <= limit else ids.hint("shuffle_hash")
-    return rows.where(F.col("status_code") == 200).join(ids, "response_id", "left_semi")
+    return with_ids(fetched, ids, bound, limit)
+
+
+def _asked_for(fetched: DataFrame, keys: DataFrame, limit: int) -> DataFrame:
+    """Rows of the wanted keys with ``_asked``, how often each was asked for.
+
+    A check of the body that also reads ``_asked`` cannot be moved below the join,
+    so it never runs on a row that nobody asked for.
+    """
+    asked = keys.groupBy("request_key").agg(F.count(F.lit(1)).alias("_asked"))
+    return fetched.join(F.broadcast(asked) if asked.count() <= limit else asked, "request_key")
 
 
-def select_by_keys(responses: DataFrame, keys: DataFrame) -> DataFrame:
-    """Responses whose ``(endpoint, request_key)`` is among ``keys``; keys act as a set."""
-    return responses.join(keys.select(*KEY).distinct(), KEY, "left_semi")
+def with_ids(rows: DataFrame, ids: DataFrame, count: int, limit: int) -> DataFrame:
+    """Rows whose ``response_id`` is among at most ``count`` ids, broadcast up to ``limit`` of them."""
+    ids = F.broadcast(ids) if count <= limit else ids.hint("shuffle_hash")
+    return rows.join(ids, "response_id", "left_semi")
 
 
 def pending_keys(keys: DataFrame, responses: DataFrame) -> DataFrame:

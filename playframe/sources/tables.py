@@ -41,3 +41,8 @@ def teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_index", schemas.PLAYER_INDEX)
+
+
+def period_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players on court when a period starts, one row per game, period and team."""
+    return read_table(spark, data_dir, "period_lineups", schemas.PERIOD_LINEUPS)

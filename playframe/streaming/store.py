@@ -43,12 +43,20 @@ class VersionedTable:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(row[0]["path"])
 
-    def commit(self, df: DataFrame, batch: str) -> str:
+    def commit(self, df: DataFrame, batch: str, partition_by: tuple[str, ...] = ()) -> str:
         row = self._latest_commit()
         version = (row[0]["version"] + 1) if row else 0
         path = f"{self.root}/data/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
         self.spark.createDataFrame([(version, batch, path)], COMMIT_SCHEMA).write.mode("append").parquet(
             self.commits_path
         )
         return path
+
+
+def publish(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Makes ``df`` the current content of the table at ``root`` and returns it as written.
+
+    A rerun replaces what readers see and never adds to it; earlier versions stay on disk.
+    """
+    return df.sparkSession.read.parquet(VersionedTable(df.sparkSession, root).commit(df, "whole", partition_by))

@@ -57,13 +57,14 @@ class Store:
     def request(self, endpoint, key, minutes=0, by="backfill"):
         self.requests.append((endpoint, key, T0 + timedelta(minutes=minutes), by))
 
-    def write(self, teams=(), players=()):
+    def write(self, teams=(), players=(), lineups=()):
         s = self.spark
         s.createDataFrame(self.api, schemas.RESPONSES).write.parquet(f"{self.root}/api_responses.parquet")
         s.createDataFrame(self.season, schemas.RESPONSES).write.parquet(f"{self.root}/season_responses.parquet")
         s.createDataFrame(self.requests, schemas.FETCH_REQUESTS).write.parquet(f"{self.root}/fetch_requests.parquet")
         s.createDataFrame(list(teams), schemas.TEAMS).write.parquet(f"{self.root}/teams.parquet")
         s.createDataFrame(list(players), schemas.PLAYER_INDEX).write.parquet(f"{self.root}/player_index.parquet")
+        s.createDataFrame(list(lineups), schemas.PERIOD_LINEUPS).write.parquet(f"{self.root}/period_lineups.parquet")
         return self.root
 
 
