@@ -5,20 +5,28 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from string import ascii_letters, punctuation
 
 CACHED_WORDS = 300_000
 ID_BYTES = 4
 
 _TWO_SPACES = re.compile(r"\s\s")
 _SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
+# An apostrophe can start a piece with letters, such as 's.
+_MARKS = punctuation.replace("'", "")
+_LETTERS = ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+_LETTERS_AND_MARKS = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 
 
 class _Words(dict):
     """Ids of words that follow ``lead``; words unused for a whole generation are forgotten."""
 
     def __init__(self, tokenizer, lead: str):
-        self._encode, self._lead, self._older = tokenizer.encode_batch, lead, {}
+        self._encode, self._merge, self._lead, self._older = tokenizer.encode_batch, tokenizer.model.tokenize, lead, {}
+        self._letters = _piece_of_letters(tokenizer, lead)
+        self._tails = {"": b""}
 
     def learn(self, words: set[str]) -> None:
         if len(self) > CACHED_WORDS:
@@ -27,10 +35,48 @@ class _Words(dict):
         older, words = self._older, words - self.keys()
         known = words & older.keys()
         self.update((w, older[w]) for w in known)
-        new = list(words - known)
+        new = words - known
+        if self._letters:
+            new = [w for w in new if not self._learn_letters(w)]
+        new = list(new)
         for word, encoding in zip(new, self._encode([self._lead + w for w in new], add_special_tokens=False)):
             self[word] = array("I", encoding.ids).tobytes()
 
+    def _learn_letters(self, word: str) -> bool:
+        """Learns a word of Latin letters, with punctuation after them or not, by the merge rules alone."""
+        plain = _LETTERS_AND_MARKS.fullmatch(word)
+        if plain is None:
+            return False
+        letters, marks = plain.groups()
+        if marks not in self._tails:
+            if len(self._tails) > CACHED_WORDS:
+                self._tails = {"": b""}
+            self._tails[marks] = array("I", self._encode([marks], add_special_tokens=False)[0].ids).tobytes()
+        self[word] = array("I", [t.id for t in self._merge(self._letters(letters))]).tobytes() + self._tails[marks]
+        return True
+
+
+def _piece_of_letters(tokenizer, lead: str) -> Callable[[str], str] | None:
+    """What the merge rules see of Latin letters after ``lead``, or None if it takes a whole encoding to know.
+
+    Tried on all letters at once: they must stay one piece, made of what each letter
+    gives alone, and each punctuation mark after them must start a new piece.
+    """
+    if tokenizer.pre_tokenizer is None or not all(t.special for t in tokenizer.get_added_tokens_decoder().values()):
+        return None
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    whole = pieces(lead + _LETTERS)
+    if len(whole) != 1 or any(pieces(lead + _LETTERS + mark) != [*whole, mark] for mark in _MARKS):
+        return None
+    seen = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    letters = _LETTERS.translate(seen)
+    before = whole[0].removesuffix(letters)
+    return (lambda word: before + word.translate(seen)) if whole[0] == before + letters else None
+
 
 class WordEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.

@@ -37,6 +37,15 @@ def test_cached_words_give_the_tokenizers_ids(name):
         assert np.frombuffer(got, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_letters_and_marks_give_the_tokenizers_ids(name):
+    # Made-up words: accents, capitals, decomposed letters, marks and contractions.
+    words = ["Straße,", "ÉOUÇ.!!", "it's", "don't.", "e\u0301te\u0301,", "\u00ff&&&", "x_y", "Ünï(a)", "a\u00d7b", "ß", "wh'llé?"]
+    text = " ".join(words + [w + v for w in words for v in words])
+    tokenizer = Tokenizer.from_file(file(name))
+    assert np.frombuffer(WordEncoder(file(name)).encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_cover_every_id_once_and_fill_all_sequences(spark):
     pieces = packing.pack(documents(spark), file("byte_bpe_50k.json"), length=64).collect()
     total = sum(p["length"] for p in pieces)
