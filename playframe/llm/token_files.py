@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from playframe.llm.packing import encoded_documents
 from playframe.llm.storage import new_file, open_store, persisted
+from playframe.llm.tokens import ID_BYTES, word_encoder
 from playframe.session import run_dir
 
 MAGIC = b"TOKIDZ01"
 TRAILER = "<QQQ8s"
 TRAILER_BYTES = struct.calcsize(TRAILER)
 SAMPLE_DOCUMENTS = 1000
-SAMPLE_BYTES = 16384
+SAMPLE_CHARS = 4096
 DICTIONARY_BYTES = 65536
 MANIFEST = "part int, path string, documents long, tokens long"
 
@@ -79,6 +80,14 @@ class TokenFile:
         return [self.ids(int(k)) for k in np.flatnonzero((self.doc_ids == doc_id) & (self.has_id == 1))]
 
 
+def _sample(texts: DataFrame, tokenizer: str, end_id: int) -> list[bytes]:
+    """Ids of the first ``SAMPLE_CHARS`` characters of up to ``SAMPLE_DOCUMENTS`` documents, drawn by the hash of their ids."""
+    drawn = texts.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
+    starts = texts.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(F.broadcast(drawn), "doc_id")
+    one_each = starts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    return [bytes(r["ids"]) for r in encoded_documents(one_each, tokenizer, end_id).orderBy("doc_id").collect()]
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> DataFrame:
     """Write all documents to ``folder`` in ascending ``doc_id`` order; returns the list of files.
 
@@ -88,25 +97,25 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     come first, repeated documents are all written, and other columns are not read.
     """
     spark = docs.sparkSession
-    encoded = persisted(encoded_documents(docs, tokenizer, end_id).select("doc_id", "ids"), "token_files")
-    drawn = encoded.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
-    starts = encoded.select("doc_id", F.substring("ids", 1, SAMPLE_BYTES).alias("ids"))
-    sample = starts.join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "ids").limit(2 * SAMPLE_DOCUMENTS).collect()
-    dictionary = train_dictionary([bytes(r["ids"]) for r in sample])
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    dictionary = train_dictionary(_sample(texts, tokenizer, end_id))
     store, path = open_store(folder)
     store.create_dir(path, recursive=True)
     with store.open_output_stream(f"{path}/dictionary") as out:
         out.write(dictionary)
     shared = spark.sparkContext.broadcast(dictionary)
 
+    end = end_id.to_bytes(ID_BYTES, "little")
+
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer)
         pack = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(shared.value), write_checksum=False)
         for batch in batches:
-            for low in range(0, batch.num_rows, 512):
-                rows = batch.slice(low, 512)
-                ids = rows.column(1).to_pylist()
+            for low in range(0, batch.num_rows, 256):
+                rows = batch.slice(low, 256)
+                ids = [x + end for x in encoder.encode(rows.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([pack.compress(x) for x in ids], pa.binary())],
+                    [rows.column(0), pa.array([len(x) // ID_BYTES for x in ids], pa.int64()), pa.array([pack.compress(x) for x in ids], pa.binary())],
                     names=["doc_id", "n_tokens", "packed"],
                 )
 
@@ -130,7 +139,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
             row = (TaskContext.get().partitionId(), name, len(ids), int(n.sum()))
             yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.string(), pa.int64(), pa.int64()))], names=["part", "path", "documents", "tokens"])
 
-    ordered = encoded.mapInArrow(compress, "doc_id long, n_tokens long, packed binary").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Stored first, as finding the ranges reads the ids of all documents once more.
+    packed = persisted(texts.mapInArrow(compress, "doc_id long, n_tokens long, packed binary"), "token_files")
+    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = persisted(ordered.mapInArrow(write, MANIFEST), "token_files")
     # One row per file, so this window is small however many documents there are.
     so_far = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

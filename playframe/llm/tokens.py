@@ -21,39 +21,42 @@ _LETTERS_AND_MARKS = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 
 
 class _Words(dict):
-    """Ids of words that follow ``lead``; words unused for a whole generation are forgotten."""
+    """Ids of words that follow ``lead``, each encoded when first looked up."""
 
     def __init__(self, tokenizer, lead: str):
-        self._encode, self._merge, self._lead, self._older = tokenizer.encode_batch, tokenizer.model.tokenize, lead, {}
+        self._encode, self._merge, self._lead, self._older = tokenizer.encode, tokenizer.model.tokenize, lead, {}
         self._letters = _piece_of_letters(tokenizer, lead)
         self._tails = {"": b""}
 
-    def learn(self, words: set[str]) -> None:
+    def age(self) -> None:
+        """Forgets words that went unused for a whole generation, if there are many."""
         if len(self) > CACHED_WORDS:
             self._older = dict(self)
             self.clear()
-        older, words = self._older, words - self.keys()
-        known = words & older.keys()
-        self.update((w, older[w]) for w in known)
-        new = words - known
-        if self._letters:
-            new = [w for w in new if not self._learn_letters(w)]
-        new = list(new)
-        for word, encoding in zip(new, self._encode([self._lead + w for w in new], add_special_tokens=False)):
-            self[word] = array("I", encoding.ids).tobytes()
-
-    def _learn_letters(self, word: str) -> bool:
-        """Learns a word of Latin letters, with punctuation after them or not, by the merge rules alone."""
-        plain = _LETTERS_AND_MARKS.fullmatch(word)
-        if plain is None:
-            return False
+        if len(self._tails) > CACHED_WORDS:
+            self._tails = {"": b""}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._new(word)
+        self[word] = ids
+        return ids
+
+    def _new(self, word: str) -> bytes:
+        """Words of Latin letters, with punctuation after them or not, need the merge rules alone."""
+        plain = self._letters and _LETTERS_AND_MARKS.fullmatch(word)
+        if not plain:
+            return _bytes_of(self._encode(self._lead + word, add_special_tokens=False).ids)
         letters, marks = plain.groups()
-        if marks not in self._tails:
-            if len(self._tails) > CACHED_WORDS:
-                self._tails = {"": b""}
-            self._tails[marks] = array("I", self._encode([marks], add_special_tokens=False)[0].ids).tobytes()
-        self[word] = array("I", [t.id for t in self._merge(self._letters(letters))]).tobytes() + self._tails[marks]
-        return True
+        tail = self._tails.get(marks)
+        if tail is None:
+            tail = self._tails[marks] = _bytes_of(self._encode(marks, add_special_tokens=False).ids)
+        return _bytes_of([t.id for t in self._merge(self._letters(letters))]) + tail
+
+
+def _bytes_of(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 def _piece_of_letters(tokenizer, lead: str) -> Callable[[str], str] | None:
@@ -94,24 +97,19 @@ class WordEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         self._first, self._after_space = _Words(tokenizer, ""), _Words(tokenizer, " ")
-        self._line_end = array("I", tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
+        self._line_end = _bytes_of(tokenizer.encode("\n", add_special_tokens=False).ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers in the machine's (little-endian) order; a null text has none."""
-        pieces = []
-        for text in texts:
-            text = text or ""
-            # White space that touches other white space can share a token with it.
-            together = _TWO_SPACES.search(text)
-            pieces.append([_SPACE_AFTER_WORD.split(text)] if together else [line.split(" ") for line in text.split("\n")])
-        lines = [line for p in pieces for line in p]
-        self._first.learn({line[0] for line in lines})
-        words: set[str] = set()
-        for line in lines:
-            words.update(line[1:])
-        self._after_space.learn(words)
+        self._first.age()
+        self._after_space.age()
+        return [self._encode_text(text or "") for text in texts]
+
+    def _encode_text(self, text: str) -> bytes:
         first, rest = self._first, self._after_space.__getitem__
-        return [self._line_end.join([first[line[0]] + b"".join(map(rest, line[1:])) for line in p]) for p in pieces]
+        # White space that touches other white space can share a token with it.
+        lines = [_SPACE_AFTER_WORD.split(text)] if _TWO_SPACES.search(text) else [line.split(" ") for line in text.split("\n")]
+        return self._line_end.join([first[line[0]] + b"".join(map(rest, line[1:])) for line in lines])
 
 
 @lru_cache(maxsize=2)
