@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playframe.functions.plays import description_marker
 from playframe.functions.text import blank_to_null
-from playframe.plans.plays import SCORE_FIELDS, SHOT_TYPES, v3_actions, with_scores
+from playframe.plans.plays import SCORE_FIELDS, SHOT_TYPES, scored_actions, v3_actions
 
 WHOLE_CLOCK = r"^PT(\d+)M[\d.]+S$"
 REGULAR_PERIODS = 4
@@ -27,7 +27,7 @@ def possession_log(spark: SparkSession, data_dir: str) -> DataFrame:
     An action without an owner belongs to the period's latest one; actions before the
     period's first owner belong to no possession, and neither do their points.
     """
-    df = with_scores(v3_actions(spark, data_dir, ["period", "possession", "actionType", *SCORE_FIELDS]))
+    df = scored_actions(spark, data_dir, ["period", "possession", "actionType", *SCORE_FIELDS])
     in_period = Window.partitionBy("game_id", "period").orderBy("ordinal")
     owner = F.last(F.nullif("possession", F.lit(0)), ignorenulls=True).over(
         in_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -76,7 +76,7 @@ def win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     known are passed over.
     """
     fields = ["period", "clock", "actionType", "subType", *SCORE_FIELDS]
-    df = with_scores(v3_actions(spark, data_dir, fields))
+    df = scored_actions(spark, data_dir, fields)
     end = F.last(
         F.struct(
             blank_to_null("action_type").alias("kind"), blank_to_null("sub_type").alias("subtype"),

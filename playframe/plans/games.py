@@ -85,8 +85,12 @@ def newest_first(df: DataFrame) -> DataFrame:
 
 
 def games_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The game catalogue, newest first."""
-    return newest_first(games(spark, data_dir))
+    """The game catalogue, newest first.
+
+    Sorting reads its input twice, once to find the ranges; dealing the small catalogue
+    rows out first keeps the responses from being parsed both times.
+    """
+    return newest_first(games(spark, data_dir).repartition("game_id"))
 
 
 def write_games_table(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:

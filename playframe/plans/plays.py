@@ -111,6 +111,13 @@ def with_scores(df: DataFrame) -> DataFrame:
     return filled.withColumn("points", row_sum(F.col("home_score_change"), F.col("away_score_change")))
 
 
+def scored_actions(spark: SparkSession, data_dir: str, fields=SCORE_FIELDS, *, keep_empty: bool = False) -> DataFrame:
+    """v3 actions with carried-forward scores, in one shuffle: games are dealt by id while
+    each is still one row, and the windows over their actions reuse that."""
+    games = games_v3(spark, data_dir, fields=fields).repartition("game_id")
+    return with_scores(explode_actions(games, keep_empty=keep_empty))
+
+
 def typed_base(spark: SparkSession, data_dir: str, *, scores: bool = True) -> DataFrame:
     """Actions with participants and the derived columns the event records need."""
     df = actions_with_players(spark, data_dir)
@@ -188,7 +195,7 @@ def shot_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = with_scores(v3_actions(spark, data_dir, SCORE_FIELDS))
+    df = scored_actions(spark, data_dir, SCORE_FIELDS)
     return df.select(
         "game_id",
         "ordinal",
@@ -201,7 +208,7 @@ def play_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_play_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action's readable id, recoded type and points scored on it."""
     fields = ["actionNumber", "actionType", "description", *SCORE_FIELDS]
-    df = with_scores(v3_actions(spark, data_dir, fields))
+    df = scored_actions(spark, data_dir, fields)
     return df.select(
         "game_id",
         "ordinal",

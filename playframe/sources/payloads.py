@@ -142,12 +142,15 @@ def outer_positions(df: DataFrame, position: str) -> DataFrame:
     return df.where(F.col(position).isNotNull())
 
 
-def explode_actions(games: DataFrame) -> DataFrame:
+def explode_actions(games: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """One row per action: the game's other columns, ``ordinal`` (0-based array
-    position) and every action field under its snake-cased name."""
+    position) and every action field under its snake-cased name.  With ``keep_empty``, a
+    game without actions has one row of nulls."""
     others = [c for c in games.columns if c != "actions"]
     present = set(games.schema["actions"].dataType.elementType.fieldNames())
-    exploded = outer_positions(games.select(*others, F.posexplode_outer("actions").alias("ordinal", "_a")), "ordinal")
+    exploded = games.select(*others, F.posexplode_outer("actions").alias("ordinal", "_a"))
+    if not keep_empty:
+        exploded = outer_positions(exploded, "ordinal")
     return exploded.select(
         *others, "ordinal", *[F.col("_a")[raw].alias(name) for name, raw in V3_COLUMNS if raw in present]
     )

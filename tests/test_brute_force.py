@@ -137,3 +137,11 @@ def test_home_win_share_counts_distinct_rows(spark, data_root):
         per[season] = (n + 1, w + (winner == home))
     got = {r["season"]: (r["games"], r["home_wins"]) for r in games.home_win_share(spark, data_dir).collect()}
     assert got == per
+
+
+def test_player_counts_of_thousands_of_small_groups_stay_within_five_percent(spark):
+    # Made-up ids: 20,000 teams of 15 players, each seen three times.
+    rows = spark.range(20_000 * 45).selectExpr("2020L AS season", "id % 20000 AS team_id", "id % 300000 * 7 + 201 AS player")
+    counts = summaries.approx_players(rows, log_size=14)
+    assert counts.count() == 20_000
+    assert counts.where("abs(players - 15) > 0.05 * 15").count() == 0
