@@ -8,9 +8,14 @@ can go back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BEGIN = r"(?<![\w.+@])"
+#: A time may follow a date directly, as in 2021-02-28T10:00.
+END = r"(?:(?=T[0-9]{2})|(?![\w@]|[.-][0-9]))"
 #: Formats of personal data, tried in this order at each place of a text.
 FORMATS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -18,9 +23,15 @@ FORMATS = {
     "date": r"(?:1[6-9]|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.(?:1[6-9]|20)[0-9]{2}|[01][0-9]/[0-3][0-9]/(?:1[6-9]|20)[0-9]{2}",
     "phone": r"(?:\+?[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+[0-9]{1,3}(?:[ .-][0-9]{2,4}){3}|\+[0-9]{8,15}",
     "social": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    "card": r"[0-9](?:[ -]?[0-9]){12,18}",
 }
-ANY = r"(?<![\w.+@])(?:" + "|".join(FORMATS.values()) + r")(?![\w@]|[.-][0-9])"
+#: Cards in any grouping; a number before a date or phone number is not joined with it.
+FORMATS["card"] = rf"[0-9](?:[0-9]|[ -](?!(?:{'|'.join(FORMATS.values())}){END})[0-9]){{12,18}}"
+ANY = f"{BEGIN}(?:{'|'.join(FORMATS.values())}){END}"
+#: Cards as they are usually written can have other numbers beside them, such as an expiry date, a code or an amount.
+USUAL_CARD = r"[0-9]{13,19}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}"
+CARD_END = r"(?!\w|\.[0-9]|[\w.%+-]*@)"
+#: Every place where one could start.  Beside another four digits only an issuer's first digits count, or lists of years would hold cards.
+CARD_PLACES = rf"{BEGIN}(?:(?=[3-6]|2[2-7])|(?<![0-9]{{4}}[ -])(?![0-9]{{4}}(?:[ -][0-9]{{4}}){{4}}))(?=({USUAL_CARD}){CARD_END})"
 DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 ROUNDS = 8
 
@@ -64,8 +75,12 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, x: (total + F.coalesce(x, F.lit(0))).cast("int"))
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
 def _card(key: str, value: Column) -> Column:
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _digits(value)
     body = _digits_permuted(key, "card", F.substring(digits, F.lit(1), F.length(digits) - 1))
     new = F.transform(F.array(body), lambda b: F.concat(b, ((10 - luhn_sum(b, 0) % 10) % 10).cast("string")))[0]
     return F.when(luhn_sum(digits, 1) % 10 == 0, _laid_out(value, new)).otherwise(value)
@@ -73,7 +88,7 @@ def _card(key: str, value: Column) -> Column:
 
 def _phone(key: str, value: Column, kind: str = "phone") -> Column:
     """The last ten digits change, so a number keeps its pseudonym with and without a country code."""
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _digits(value)
     own = F.greatest(F.lit(0), F.length(digits) - 10)
     return _laid_out(value, F.concat(F.substring(digits, F.lit(1), own), _digits_permuted(key, kind, F.substring(digits, own + 1, F.lit(10)))))
 
@@ -136,6 +151,12 @@ def pseudonym(key: str, value: Column) -> Column:
     )
 
 
+def _replaced(text: Column, pattern: Column, new: Callable[[Column], Column], rest: Callable[[Column], Column] = lambda part: part) -> Column:
+    """``text`` with ``new`` of each match of ``pattern`` and ``rest`` of what stands between them."""
+    values = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), new)
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), values, lambda part, value: F.concat(rest(part), F.coalesce(value, F.lit("")))), "")
+
+
 def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     """``docs``, all columns, with the personal data in ``text`` replaced.
 
@@ -144,7 +165,8 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     texts without personal data stay as they are.
     """
     text = F.col("text").cast("string")
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    new = F.transform(found, lambda value: pseudonym(key, value))
-    rebuilt = F.array_join(F.transform(F.split(text, ANY, -1), lambda part, i: F.concat(part, F.coalesce(F.get(new, i), F.lit("")))), "")
-    return docs.withColumn("text", F.when(text.rlike(ANY), rebuilt).otherwise(text))
+    others = lambda part: F.when(part.rlike(ANY), _replaced(part, F.lit(ANY), lambda value: pseudonym(key, value))).otherwise(part)
+    valid = F.filter(F.regexp_extract_all(text, F.lit(CARD_PLACES), F.lit(1)), lambda value: luhn_sum(_digits(value), 1) % 10 == 0)
+    cards = F.concat(F.lit(f"{BEGIN}(?:"), F.when(F.size(valid) > 0, F.array_join(valid, "|")).otherwise("(?!)"), F.lit(f"){CARD_END}"))
+    new = F.transform(F.array(cards), lambda pattern: _replaced(text, pattern, lambda value: _card(key, value), others))[0]
+    return docs.withColumn("text", F.when(text.rlike("[0-9@]"), new).otherwise(text))

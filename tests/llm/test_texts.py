@@ -105,6 +105,19 @@ def test_pseudonyms_keep_format_and_validity(replaced):
     assert all(0 <= int(x) <= 255 for x in first[7].split("."))
 
 
+def test_numbers_beside_personal_data_do_not_hide_it(replaced):
+    # Made up for the test: the usual trial card numbers, and dates, phone and social security numbers of nobody.
+    cards = ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"]
+    beside = ["{} 12/26", "{} 123", "{}-123", "{} 1226", "{} 12/26 123", "pay 2 {}", "pay 100 {} now", "12/2026 {}", "2026 {} 7", "{} 2021x", "123 456 {}"]
+    alone = dict(zip(cards, replaced(*cards)))
+    assert all(luhn(new) and new != card for card, new in alone.items())
+    assert replaced(*(b.format(c) for c in cards for b in beside)) == [b.format(alone[c]) for c in cards for b in beside]
+    assert replaced(" ".join(cards)) == [" ".join(alone.values())]
+    values = ["2021-02-28", "555-123-4567", "078-05-1120"]
+    assert replaced(*(f"order 12345 {v}" for v in values)) == [f"order 12345 {v}" for v in replaced(*values)]
+    assert replaced("at 2021-02-28T10:00:00Z") == [f"at {replaced('2021-02-28')[0]}T10:00:00Z"]
+
+
 def test_texts_without_valid_personal_data_stay(replaced):
     texts = [None, "", "no data", "4111 1111 1111 1112", "2021-02-30 or 99.99.9999", "300.1.1.1", "version 1.2.3", "x" * 5000 + " 12", "12345", 'token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"']
     assert replaced(*texts) == texts
