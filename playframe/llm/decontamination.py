@@ -1,8 +1,8 @@
 """Find benchmark passages in training documents, even with some words changed.
 
 Spaced seeds hash the words at fixed positions and ignore those between them, so a
-changed word spoils only the seeds that look at it.  ``SEEDS`` hit every passage of 15 or
-more words of which up to a fifth were replaced.  Seeds of benchmark and documents are
+changed word spoils only the seeds that look at it.  The seeds hit every passage of
+``LEAST_WORDS`` or more words of which up to a fifth were replaced.  Seeds of benchmark and documents are
 joined by hash, and around each hit the passage is compared word by word.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEEDS = ((0, 2, 4, 5, 6), (0, 1, 5, 6, 8), (0, 1, 2, 4, 5))
+#: Ten words with two changed can escape the others.
+TEN_WORD_SEED = (0, 1, 3, 4, 8)
 LEAST_WORDS = 9
 LEAST_SHARE = 0.8
 STRETCH = 30
@@ -29,6 +32,13 @@ FILTER_BITS = 22
 LEAKS = "doc_id long, item_id long, doc_word long, item_word long, compared long, share double"
 
 
+def seeds_for(n: int) -> tuple[tuple[int, ...], ...]:
+    """Seeds for an item of ``n`` words; a short one has a single seed, which looks at every word."""
+    if n < LEAST_WORDS:
+        return (tuple(range(n)),)
+    return (*SEEDS, TEN_WORD_SEED) if n == 10 else SEEDS
+
+
 def _seed_hashes(ids: np.ndarray, seed: tuple[int, ...], number: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions where all words that the seed looks at are benchmark words, and their hashes."""
     n = len(ids) - seed[-1]
@@ -39,7 +49,7 @@ def _seed_hashes(ids: np.ndarray, seed: tuple[int, ...], number: int) -> tuple[n
         known &= ids[offset : offset + n] > 0
     at = np.flatnonzero(known)
     hashes = np.full(len(at), number + 1, np.uint64)
-    for offset, factor in zip(seed, FACTORS):
+    for offset, factor in zip(seed, cycle(FACTORS)):
         hashes = (hashes ^ ids[at + offset].astype(np.uint64)) * factor
         hashes ^= hashes >> np.uint64(29)
     return at, hashes
@@ -48,18 +58,20 @@ def _seed_hashes(ids: np.ndarray, seed: tuple[int, ...], number: int) -> tuple[n
 class PassageIndex:
     """Seeds of one block of benchmark items, built anew in each Python worker."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]]):
         self.vocabulary: dict[str, int] = {}
         self.items = []
         for item_id, text in items:
             words = WORD.findall(text.lower())
-            if len(words) >= LEAST_WORDS:
+            if words:
                 ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
                 self.items.append((item_id, np.array(ids, np.int64)))
+        #: Only seeds that some item needs are looked up in documents.
+        self.seeds = list(dict.fromkeys(seed for _, ids in self.items for seed in seeds_for(len(ids))))
         hashes, owners, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for k, (_, ids) in enumerate(self.items):
-            for number, seed in enumerate(SEEDS):
-                at, h = _seed_hashes(ids, seed, number)
+            for seed in seeds_for(len(ids)):
+                at, h = _seed_hashes(ids, seed, self.seeds.index(seed))
                 hashes.append(h)
                 owners.append(np.full(len(at), k))
                 places.append(at)
@@ -71,7 +83,7 @@ class PassageIndex:
     def _alignments(self, ids: np.ndarray) -> set[tuple[int, int]]:
         """Item and document word where it would start, for every seed that both have."""
         found: set[tuple[int, int]] = set()
-        for number, seed in enumerate(SEEDS):
+        for number, seed in enumerate(self.seeds):
             at, hashes = _seed_hashes(ids, seed, number)
             likely = self.filter[hashes >> np.uint64(64 - FILTER_BITS)]
             at, hashes = at[likely], hashes[likely]
@@ -82,13 +94,13 @@ class PassageIndex:
             found.update(zip(self.owners[entry].tolist(), (at[mine] - self.places[entry]).tolist()))
         return found
 
-    def leaks(self, text: str | None) -> list[tuple[int, int, int, int, float]]:
+    def leaks(self, text: str | None) -> list[tuple[int | None, int, int, int, float]]:
         """The best match of each leaked item: item id, first document and item word, words compared, share equal."""
         if not text or not self.items:
             return []
         get = self.vocabulary.get
         ids = np.array([get(w, 0) for w in WORD.findall(text.lower())], np.int64)
-        best: dict[int, tuple] = {}
+        best: dict[int | None, tuple] = {}
         for k, start in self._alignments(ids):
             item_id, item = self.items[k]
             low, high = max(0, -start), min(len(item), len(ids) - start)
@@ -101,12 +113,12 @@ class PassageIndex:
                 match = (stretches[p], STRETCH, start + low + p, low + p)
             if match[0] >= LEAST_SHARE and (item_id not in best or (match[0], -match[2]) > (best[item_id][0], -best[item_id][2])):
                 best[item_id] = match
-        return [(i, int(m[2]), int(m[3]), int(m[1]), float(m[0])) for i, m in sorted(best.items(), key=lambda x: x[0])]
+        return [(i, int(m[2]), int(m[3]), int(m[1]), float(m[0])) for i, m in sorted(best.items(), key=lambda x: (x[0] is not None, x[0] or 0))]
 
 
-def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """The benchmark's items in blocks of about ``BLOCK_CHARS`` characters, small enough to send to every task."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     for k in range(blocks):
@@ -125,9 +137,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item has leaked when at least ``LEAST_SHARE`` of its words stand in the document at
     their places, or of any ``STRETCH`` words on end of a longer item.  Case and punctuation
-    do not count.  Items under ``LEAST_WORDS`` words are too common to tell a leak and never
-    match; null texts match nothing.  Repeated documents give repeated rows, repeated items
-    count once, and other columns are not read.
+    do not count.  Items under ``LEAST_WORDS`` words match word for word only; null texts and
+    texts without words match nothing.  Repeated documents give repeated rows, repeated items
+    count once, items without an id count as one item with a null ``item_id``, and other
+    columns are not read.
     """
     texts, found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), None
     for block in benchmark_blocks(benchmark):
@@ -138,7 +151,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = [(d, *leak) for d, t in zip(*(c.to_pylist() for c in batch.columns)) for leak in index.leaks(t)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) if k else pa.array(c, pa.int64()) for k, c in enumerate(zip(*rows))], names=[c.split()[0] for c in LEAKS.split(", ")])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64() if k == 5 else pa.int64()) for k, c in enumerate(zip(*rows))], names=[c.split()[0] for c in LEAKS.split(", ")])
 
         part = texts.mapInArrow(search, LEAKS)
         found = part if found is None else found.unionByName(part)

@@ -38,6 +38,24 @@ def test_leaks_are_found_with_a_fifth_of_the_words_changed(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0 and decontamination.without_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_items_and_items_without_an_id_are_found(spark):
+    texts = ["So, who won the cup?", "who won that cup", "yes", "one two three four five six seven eight", "zero one two three four five six seven", "a b c d e f g h i j k", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who won the cup"), (2, "Yes!"), (3, texts[3]), (None, texts[5]), (None, "..."), (4, "")], "item_id long, text string")
+    assert {tuple(r)[:2] for r in decontamination.find_leaks(docs, benchmark).collect()} == {(0, 1), (2, 2), (3, 3), (5, None)}
+    assert {r["doc_id"] for r in decontamination.without_leaks(docs, benchmark).collect()} == {1, 4, 6}
+
+
+@pytest.mark.parametrize("n", range(9, 20))
+def test_every_way_to_change_a_fifth_of_the_words_is_found(n):
+    from itertools import combinations
+
+    item = [f"w{i}" for i in range(n)]
+    index = decontamination.PassageIndex([(1, " ".join(item))])
+    for changed in combinations(range(n), n // 5):
+        assert index.leaks(" ".join("changed" if i in changed else w for i, w in enumerate(item)))
+
+
 def test_seeds_hit_every_way_to_change_three_of_fifteen_words():
     from itertools import combinations
 
