@@ -26,7 +26,8 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
     ``text`` is the dialogue as ``assistant`` sees it and ``mask`` the characters to learn, as
     ``start`` (from 0) and ``length``.  Dialogues over ``turns_per_part`` turns come in numbered
-    parts which together hold every turn, so no task needs a whole long dialogue.
+    parts which together hold every turn, so no task needs a whole long dialogue.  The system
+    turns that open a dialogue head every later part again; ``n_turns`` does not count them there.
 
     Turns stand in order of ``turn``, ties by speaker and text, and repeated rows are repeated
     turns.  System turns are instructions: they show in every rendering but are nobody's
@@ -43,11 +44,18 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     so_far = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = placed.groupBy("block").agg(F.count("*").alias("n")).select("block", F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("base"))
     ranked = placed.join(F.broadcast(bases), "block").withColumn("rank", F.col("base") + F.col("row"))
-    first = ranked.groupBy(F.col("conv_id").alias("dialogue")).agg(F.min("rank").alias("first"))
+    first = ranked.groupBy(F.col("conv_id").alias("dialogue")).agg(F.min("rank").alias("first"), F.count("*").alias("total"))
     numbered = ranked.join(first, F.col("conv_id").eqNullSafe(F.col("dialogue"))).withColumn("place", F.col("rank") - F.col("first"))
     parts = numbered.groupBy("conv_id", F.floor(F.col("place") / turns_per_part).cast("int").alias("part")).agg(
         F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns")
     )
+    # System turns with nothing but system turns before them; only dialogues of several parts need them again.
+    early = numbered.where((F.col("speaker") == SYSTEM) & (F.col("place") < turns_per_part) & (F.col("total") > turns_per_part))
+    opening = early.groupBy(F.col("conv_id").alias("long_dialogue")).agg(F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("opening"))
+    opening = opening.withColumn("opening", F.filter("opening", lambda t, i: t["place"] == i))
+    parts = parts.join(opening, F.col("conv_id").eqNullSafe(F.col("long_dialogue")) & (F.col("part") > 0), "left").select(
+        "conv_id", "part", F.size("turns").alias("n_turns"), F.when(F.col("opening").isNull(), F.col("turns")).otherwise(F.concat("opening", "turns")).alias("turns")
+    )
     people = placed.where(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("dialogue"), F.col("speaker").alias("assistant")).distinct()
 
     learned = lambda t: t["speaker"] == F.col("assistant")
@@ -65,7 +73,7 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         "conv_id",
         "assistant",
         "part",
-        F.size("turns").alias("n_turns"),
+        "n_turns",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"])), "").alias("text"),
         F.transform(F.filter(spans, lambda s: s["learn"]), lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"))).alias("mask"),
     )

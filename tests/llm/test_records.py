@@ -54,3 +54,15 @@ def test_every_participant_gets_the_whole_dialogue(spark):
         assert "".join(p["text"] for p in parts) == wanted
         assert [p["text"][m["start"] : m["start"] + m["length"]] for p in parts for m in p["mask"]] == learned
     assert perspectives.perspectives(df.limit(0)).count() == 0
+
+
+def test_opening_instructions_head_every_part(spark):
+    turns = [(c, 0, "system", "be kind") for c in (1, None)] + [(1, 1, "system", "be brief"), (1, 15, "system", "now in French")]
+    turns += [(c, i, ("ann", "bob")[i % 2], f"turn {i}") for c in (1, None) for i in range(10, 30)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = perspectives.perspectives(df, turns_per_part=8).collect()
+    head = {1: "<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>system\nbe brief<|im_end|>\n", None: "<|im_start|>system\nbe kind<|im_end|>\n"}
+    assert len(rows) == 12 and all(r["text"].startswith(head[r["conv_id"]]) and r["text"].count("be kind") == 1 for r in rows)
+    assert sum(r["n_turns"] for r in rows) == 2 * df.count() and sum(r["text"].count("French") for r in rows) == 2
+    learned = [r["text"][m["start"] : m["start"] + m["length"]] for r in rows for m in r["mask"]]
+    assert sorted(learned) == sorted(f"{t[3]}<|im_end|>\n" for t in turns if t[2] != "system")
