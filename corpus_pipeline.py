@@ -35,7 +35,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents, with their ids, in sequences of fixed length."""
-    return packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.json"), queries.SEQUENCE_LENGTH)
+    return packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.json"), queries.SEQUENCE_LENGTH, special_names=True)
 
 
 STAGES = [

@@ -23,12 +23,12 @@ ENCODED = "doc_id long, ids binary, part int, before long"
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, ids binary"
 
 
-def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int, special_names: bool = False) -> DataFrame:
     """Ids of each document with ``end_id`` after them, and the ids before it in its partition."""
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = word_encoder(tokenizer, special_names), TaskContext.get().partitionId(), 0
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 rows = batch.slice(low, 256)
@@ -45,15 +45,16 @@ def encoded_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, ENCODED)
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0, special_names: bool = False) -> DataFrame:
     """Pieces of documents, each inside one sequence of ``length`` ids.
 
     A row says which ids of a document (``start``, ``length``) stand where
     (``sequence_id``, ``offset``), with the ids themselves.  Null texts count as empty and
     still give their end id.  Rows that repeat a document are packed like any other, null
-    document ids are kept, and columns other than ``doc_id`` and ``text`` are not read.
+    document ids are kept, and columns other than ``doc_id`` and ``text`` are not read.  With
+    ``special_names``, names of special tokens in a text give those tokens.
     """
-    encoded = persisted(encoded_documents(docs, tokenizer, end_id), "packing")
+    encoded = persisted(encoded_documents(docs, tokenizer, end_id, special_names), "packing")
     totals = encoded.groupBy("part").agg(F.sum(F.octet_length("ids") / ID_BYTES).cast("long").alias("total"))
     # One row per partition of the input, however many documents there are.
     so_far = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

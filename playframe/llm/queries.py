@@ -36,7 +36,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in the packed training sequences."""
-    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), SEQUENCE_LENGTH).drop("ids")
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), SEQUENCE_LENGTH, special_names=True).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ids as they come back from the binary token files."""
-    return token_files.round_trip(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.round_trip(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2, special_names=True)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

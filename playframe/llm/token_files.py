@@ -80,25 +80,26 @@ class TokenFile:
         return [self.ids(int(k)) for k in np.flatnonzero((self.doc_ids == doc_id) & (self.has_id == 1))]
 
 
-def _sample(texts: DataFrame, tokenizer: str, end_id: int) -> list[bytes]:
+def _sample(texts: DataFrame, tokenizer: str, end_id: int, special_names: bool) -> list[bytes]:
     """Ids of the first ``SAMPLE_CHARS`` characters of up to ``SAMPLE_DOCUMENTS`` documents, drawn by the hash of their ids."""
     drawn = texts.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
     starts = texts.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(F.broadcast(drawn), "doc_id")
     one_each = starts.groupBy("doc_id").agg(F.min("text").alias("text"))
-    return [bytes(r["ids"]) for r in encoded_documents(one_each, tokenizer, end_id).orderBy("doc_id").collect()]
+    return [bytes(r["ids"]) for r in encoded_documents(one_each, tokenizer, end_id, special_names).orderBy("doc_id").collect()]
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str, special_names: bool = False) -> DataFrame:
     """Write all documents to ``folder`` in ascending ``doc_id`` order; returns the list of files.
 
     The list has each file's number of documents and ids, and the ids before it.  It is
     kept in the table ``manifest`` of the folder, beside the ``dictionary`` file; readers open only
     files on the list.  Null texts are empty and have just the end id, documents without an id
     come first, repeated documents are all written, and other columns are not read.
+    With ``special_names``, names of special tokens in a text give those tokens.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    dictionary = train_dictionary(_sample(texts, tokenizer, end_id))
+    dictionary = train_dictionary(_sample(texts, tokenizer, end_id, special_names))
     store, path = open_store(folder)
     store.create_dir(path, recursive=True)
     with store.open_output_stream(f"{path}/dictionary") as out:
@@ -108,7 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = word_encoder(tokenizer, special_names)
         pack = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(shared.value), write_checksum=False)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
@@ -173,11 +174,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.repartition(tasks).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def round_trip(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def round_trip(docs: DataFrame, tokenizer: str, end_id: int, special_names: bool = False) -> DataFrame:
     """Write ``docs`` to token files in a new shared folder and describe each document as read back."""
     spark = docs.sparkSession
     folder = run_dir(spark, "tokens")
-    write_token_files(docs, tokenizer, end_id, folder)
+    write_token_files(docs, tokenizer, end_id, folder, special_names)
 
     @F.pandas_udf("long")
     def checksum(ids: pd.Series) -> pd.Series:

@@ -87,15 +87,18 @@ class WordEncoder:
     Tokenizers that split texts at white space before they merge characters give a
     word the same ids wherever it stands.  Texts are therefore cut at line ends and at each
     space that follows a word, and only words that the cache lacks go through the tokenizer.
-    The names of special tokens inside a text are ordinary text.
+    The names of special tokens inside a text are ordinary text, or with ``special_names``
+    those tokens, as in the library's plain call.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_names: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
+        self._names = [t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special] if special_names else []
+        self._plain = Tokenizer.from_file(path) if self._names else None
         self._first, self._after_space = _Words(tokenizer, ""), _Words(tokenizer, " ")
         self._line_end = _bytes_of(tokenizer.encode("\n", add_special_tokens=False).ids)
 
@@ -106,6 +109,9 @@ class WordEncoder:
         return [self._encode_text(text or "") for text in texts]
 
     def _encode_text(self, text: str) -> bytes:
+        # A name cuts the text wherever it stands, so its neighbours cannot come from the cache.
+        if any(name in text for name in self._names):
+            return _bytes_of(self._plain.encode(text, add_special_tokens=False).ids)
         first, rest = self._first, self._after_space.__getitem__
         # White space that touches other white space can share a token with it.
         lines = [_SPACE_AFTER_WORD.split(text)] if _TWO_SPACES.search(text) else [line.split(" ") for line in text.split("\n")]
@@ -113,6 +119,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, special_names: bool = False) -> WordEncoder:
     """The worker's encoder of one tokenizer file, kept between tasks."""
-    return WordEncoder(path)
+    return WordEncoder(path, special_names)

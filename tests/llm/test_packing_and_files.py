@@ -37,6 +37,19 @@ def test_cached_words_give_the_tokenizers_ids(name):
         assert np.frombuffer(got, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_names_of_special_tokens_can_give_those_tokens(spark, name):
+    texts = [*TEXTS, "see <|endoftext|> here", "a<|endoftext|>b  c\n<|endoftext|>"]
+    tokenizer = Tokenizer.from_file(file(name))
+    wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert tokenizer.token_to_id("<|endoftext|>") in wanted[-2]
+    assert [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(file(name), special_names=True).encode(texts)] == wanted
+    docs = spark.createDataFrame([(0, texts[-2])], "doc_id long, text string")
+    crc = zlib.crc32(np.array([*wanted[-2], 2], "<u4").tobytes())
+    assert packing.pack(docs, file(name), end_id=2, special_names=True).first()["ids_crc32"] == crc
+    assert token_files.round_trip(docs, file(name), 2, special_names=True).first()["ids_crc32"] == crc
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_letters_and_marks_give_the_tokenizers_ids(name):
     # Made-up words: accents, capitals, decomposed letters, marks and contractions.
