@@ -81,10 +81,11 @@ class TokenFile:
 
 
 def _sample(texts: DataFrame, tokenizer: str, end_id: int, special_names: bool) -> list[bytes]:
-    """Ids of the first ``SAMPLE_CHARS`` characters of up to ``SAMPLE_DOCUMENTS`` documents, drawn by the hash of their ids."""
+    """Ids of ``SAMPLE_CHARS`` characters from anywhere in up to ``SAMPLE_DOCUMENTS`` documents, both drawn by the hash of their ids."""
     drawn = texts.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
-    starts = texts.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(F.broadcast(drawn), "doc_id")
-    one_each = starts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    first = 1 + F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
+    cuts = texts.select("doc_id", F.substring("text", first, F.lit(SAMPLE_CHARS)).alias("text")).join(F.broadcast(drawn), "doc_id")
+    one_each = cuts.groupBy("doc_id").agg(F.min("text").alias("text"))
     return [bytes(r["ids"]) for r in encoded_documents(one_each, tokenizer, end_id, special_names).orderBy("doc_id").collect()]
 
 

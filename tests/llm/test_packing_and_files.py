@@ -99,6 +99,13 @@ def test_token_files_give_back_every_document(spark, scratch):
     assert order == sorted(order)
 
 
+def test_dictionary_samples_come_from_whole_texts(spark):
+    docs = spark.createDataFrame([(i, "early " * 1000 + "late " * 9000) for i in range(20)] + [(20, "short"), (21, None)], "doc_id long, text string")
+    samples = token_files._sample(docs, file("word_bpe_49k.json"), 2, False)
+    late = np.array(plain_ids("word_bpe_49k.json", " late", 2)[:-1], "<u4").tobytes()
+    assert len(samples) == 22 and sum(late in s for s in samples) > 10
+
+
 def test_one_document_opens_alone_and_needs_the_right_dictionary(spark, scratch):
     listed = token_files.write_token_files(documents(spark), file("word_bpe_49k.json"), 2, scratch).collect()
     with open(f"{scratch}/dictionary", "rb") as f:
