@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playframe.llm import decontamination, packing, perspectives, pseudonyms, quality, repeats, simhash, token_files, vectors, warc
+from playframe.llm import alignment, decontamination, packing, perspectives, pseudonyms, quality, repeats, resampling, simhash, token_files, vectors, warc, windows
 
 SIMHASH_WORDS = 3
 SIMHASH_BITS = 3
@@ -81,3 +81,20 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rest.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual that is in the corpus."""
+    return alignment.align_tokenizers(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark, in exact order."""
+    return resampling.importance_draw(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).drop("n_words")
+
+
+def documents_without_earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document when passages of 13 words or more that an earlier one holds are removed."""
+    rest = windows.without_earlier_passages(table(spark, data_dir, "documents"), length=13)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["high"] - s["low"])
+    return rest.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
