@@ -6,18 +6,19 @@ bytes: an array from ids of the first vocabulary to ids of the second one names
 advance, and their documents are counted in a vector as long as the vocabulary.  Only
 the other pairs are exchanged.
 
-No token of either side reaches over the end of a word, so each word is aligned once per Python
-worker.  Documents are kept in blocks, and a block lists each of its pairs once, however often
-they occur in it.
+No token of either side reaches over the end of a word.  Documents are taken in blocks, the
+distinct words of a block are joined to one text, and this text is encoded and aligned as a
+whole.  A block then lists each of its pairs once, however often it occurs there.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,33 +28,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playframe.llm.storage import Workspace, persisted
-from playframe.llm.tokens import word_encoder
 
-BLOCK_BYTES = 1 << 23
-CACHED_WORDS = 100_000
-LONGEST_CACHED = 64
+BLOCK_BYTES = 1 << 22
+SLICE_WORDS = 2000
 
 DOC = pa.struct(
     [*((c, pa.int64()) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")), ("groups_sha256", pa.string()), ("words", pa.binary()), ("times", pa.binary())]
 )
-ARRAYS = ["ends", "codes", "uses", "pairs", "pair_docs", "same_docs"]
+ARRAYS = {"ends": np.int32, "codes": np.int32, "uses": np.int64, "pairs": np.int64, "pair_docs": np.int32, "same_docs": np.int32}
 BLOCKS = f"""block long, docs array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string, words: binary, times: binary>>,
  {", ".join(f"{c} binary" for c in ARRAYS)}"""
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 _WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
+#: How byte-level tokenizers part a text before they merge bytes.
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Word(NamedTuple):
-    """One word in both vocabularies; ``links`` has id pairs (as one number) and how often each is linked."""
+class Words(NamedTuple):
+    """Words in both vocabularies.
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    n_links: int
-    groups: str
-    links: dict[int, int]
+    ``stats`` has the numbers of A tokens, B tokens, groups and links of each word, ``groups`` its ids
+    as text.  Links of word ``i`` stand from ``ends[i]`` to ``ends[i + 1]``: ``links`` has id pairs as one
+    number each, and ``uses`` how often a pair is linked in the word.
+    """
+
+    stats: np.ndarray
+    groups: list[str]
+    ends: np.ndarray
+    links: np.ndarray
+    uses: np.ndarray
+
+
+def _vocabulary(file: str) -> list[bytes]:
+    """Bytes of each id of a byte-level tokenizer file; special tokens have none."""
+    from tokenizers import pre_tokenizers
+
+    with open(file, encoding="utf-8") as source:
+        model = json.load(source)["model"]
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"ids of {file} do not follow the order of its merges")
+    # Letters of the byte-level alphabet stand for their own code, those beyond 255 for the bytes left over.
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    byte_of = {c: ord(c) for c in alphabet if ord(c) < 256}
+    byte_of |= zip((c for c in alphabet if ord(c) > 255), sorted(set(range(256)) - set(byte_of.values())))
+    made = {*merged, *(vocabulary[c] for c in alphabet)}
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        if i in made:
+            tokens[i] = bytes(byte_of[c] for c in token)
+    return tokens
 
 
 class Aligner:
@@ -61,64 +88,74 @@ class Aligner:
 
     def __init__(self, file_a: str, file_b: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self._encoder, self._b = word_encoder(file_a), SentencePieceProcessor(model_file=file_b)
-        # Letters of the byte-level alphabet stand for their own code, those beyond 255 for the bytes left over.
-        alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
-        byte_of = {c: ord(c) for c in alphabet if ord(c) < 256}
-        byte_of |= zip((c for c in alphabet if ord(c) > 255), sorted(set(range(256)) - set(byte_of.values())))
-        tokenizer = Tokenizer.from_file(file_a)
-        tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-        self.bytes_a = [bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else b"" for t in tokens]
+        from tiktoken import Encoding
+
+        self.bytes_a, self._b = _vocabulary(file_a), SentencePieceProcessor(model_file=file_b)
+        self._a = Encoding("a", pat_str=_PARTS, mergeable_ranks={t: i for i, t in enumerate(self.bytes_a) if t}, special_tokens={})
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)]
         # Where a byte has a piece of its own beside its fallback, the piece counts.
         ids_b = {self.bytes_b[i]: i for i in sorted(range(len(pieces)), key=self._b.is_byte, reverse=True)}
         self.same = np.array([ids_b.get(t, -1) if t else -1 for t in self.bytes_a], np.int64)
-        self.size_a, self.size_b = len(tokens), len(pieces)
+        self.size_a, self.size_b = len(self.bytes_a), len(pieces)
+        self._lengths = [np.array([len(t) for t in side], np.int64) for side in (self.bytes_a, self.bytes_b)]
+        self._texts = [f"{i}{end}" for end in ",|" for i in range(self.size_a)] + [f"{i}{end}" for end in ",;\n" for i in range(self.size_b)]
         self._whole = any(re.search("[^\\s\u2581][ \\n\u2581]", p) for p in pieces)
-        self._words: dict[str, Word | None] = {}
 
     def words(self, text: str) -> list[str]:
-        """Parts of ``text`` that both tokenizers encode on their own."""
+        """Parts of ``text`` that both tokenizers encode on their own; each starts with a space or line end."""
         return [text] if self._whole or _OTHER_SPACE.search(text) else _WORD.findall(text)
 
-    def align(self, word: str) -> Word | None:
-        """The word in both vocabularies, or None if the tokens of one do not spell it."""
-        if word in self._words:
-            return self._words[word]
-        found = self._align(word)
-        if len(word) <= LONGEST_CACHED:
-            if len(self._words) >= CACHED_WORDS:
-                self._words.clear()
-            self._words[word] = found
-        return found
-
-    def _align(self, word: str) -> Word | None:
-        a = np.frombuffer(self._encoder.encode([word])[0], np.uint32).tolist()
-        # The model puts a space before what it reads; a line end in its place is cut off again.
-        b = self._b.encode(word[1:]) if word[0] == " " else self._b.encode("\n" + word)[2:]
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(parts_a) == b"".join(parts_b) == word.encode():
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        slices, own = [], []
+        for word in words:
+            own.append(word)
+            # What follows white space could share a token with it.
+            if len(own) == SLICE_WORDS or self._whole or word[-1].isspace():
+                slices.append("".join(own))
+                own = []
+        slices.append("".join(own))
+        a = [self._a.encode_ordinary(text) for text in slices]
+        # The model puts a space before what it reads; with the line end after it, it is cut off again.
+        b = [ids[2:] for ids in self._b.encode(["\n" + text for text in slices], num_threads=1)]
+        return np.fromiter(chain.from_iterable(a), np.int64), np.fromiter(chain.from_iterable(b), np.int64)
+
+    def _spells(self, ids: list[int], text: str) -> bool:
+        return b"".join(map(self.bytes_b.__getitem__, ids)) == text.encode()
+
+    def misspelt(self, words: list[str]) -> set[int]:
+        """Places of words whose tokens of B have other bytes; a token of A always stands for its own bytes."""
+        encoded = self._b.encode(["\n" + word for word in words], num_threads=1)
+        return {i for i, (ids, word) in enumerate(zip(encoded, words)) if not self._spells(ids[2:], word)}
+
+    def align(self, words: list[str]) -> Words | None:
+        """All words at once, or None if the tokens of B do not spell them."""
+        a, b = self._encode(words)
+        if not self._spells(b.tolist(), "".join(words)):
             return None
-        links, groups, n_links, i, j = Counter(), [], 0, 0, 0
-        while i < len(a):
-            k, m, ahead = i + 1, j + 1, len(parts_a[i]) - len(parts_b[j])
-            while ahead:
-                if ahead < 0:
-                    ahead += len(parts_a[k])
-                    k += 1
-                else:
-                    ahead -= len(parts_b[m])
-                    m += 1
-            for x, times in Counter(a[i:k]).items() if k - i > 1 else ((a[i], 1),):
-                for y, more in Counter(b[j:m]).items() if m - j > 1 else ((b[j], 1),):
-                    links[x * self.size_b + y] += times * more
-            n_links += (k - i) * (m - j)
-            groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-            i, j = k, m
-        return Word(len(a), len(b), len(groups), n_links, ";".join(groups), dict(links))
+        ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, (a, b)))
+        last_a, last_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        groups = ends_a[last_a]
+        group_a, group_b = np.searchsorted(groups, ends_a), np.searchsorted(groups, ends_b)
+        ends_of_a, ends_of_b = (_ends(np.bincount(g, minlength=len(groups))) for g in (group_a, group_b))
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        word = np.searchsorted(word_ends, groups)
+        n_a, n_b = np.diff(ends_of_a), np.diff(ends_of_b)
+        of_word = _ends(np.bincount(word, minlength=len(words)))
+        stats = np.stack([_sums(n, of_word) for n in (n_a, n_b, np.ones_like(n_a), n_a * n_b)], axis=1)
+
+        codes = np.empty(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + ends_of_b[group_a]] = a + self.size_a * last_a
+        codes[np.arange(len(b)) + ends_of_a[group_b + 1]] = 2 * self.size_a + b + self.size_b * (last_b.astype(int) + np.isin(ends_b, word_ends))
+        texts = "".join(map(self._texts.__getitem__, codes.tolist())).split("\n")[:-1]
+
+        # An id that recurs in a group is taken once, with its number.
+        (own_a, times_a), (own_b, times_b) = (np.unique(g * size + ids, return_counts=True) for g, size, ids in ((group_a, self.size_a, a), (group_b, self.size_b, b)))
+        group = own_a // self.size_a
+        met = _ends(np.bincount(own_b // self.size_b, minlength=len(groups)))
+        to_b, to_a = _items(group, met), np.repeat(np.arange(len(own_a)), np.diff(met)[group])
+        links = own_a[to_a] % self.size_a * self.size_b + own_b[to_b] % self.size_b
+        return Words(stats, texts, _ends(np.bincount(word[group[to_a]], minlength=len(words))), links, times_a[to_a] * times_b[to_b])
 
 
 @lru_cache(maxsize=1)
@@ -141,7 +178,7 @@ def _items(rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def _ends(sizes: list[int]) -> np.ndarray:
+def _ends(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
@@ -155,14 +192,14 @@ def _block(own: Aligner, block: int, ids: list[int | None], texts: list[str | No
     """One row with all that is known of a block's documents, words and pairs."""
     index = _Index()
     of_doc = [list(map(index.__getitem__, own.words(" " + text))) if text else [] for text in texts]
-    words = [own.align(word) for word in index]
-    misspelt = {i for i, word in enumerate(words) if word is None}
-    stats = np.array([w[:4] if w else (0, 0, 0, 0) for w in words], np.int64).reshape(-1, 4)
-    groups, lists = [w.groups if w else "" for w in words], [w.links if w else {} for w in words]
-    ends = _ends([len(links) for links in lists])
-    keys = np.fromiter((key for links in lists for key in links), np.int64)
-    uses = np.fromiter((n for links in lists for n in links.values()), np.int64)
-    pairs, at = np.unique(keys, return_inverse=True)
+    words, misspelt = list(index), set()
+    aligned = own.align(words)
+    if aligned is None:
+        misspelt = own.misspelt(words)
+        # Documents with such a word have no tokens, so what stands in its place is never counted.
+        aligned = own.align([" a" if i in misspelt else word for i, word in enumerate(words)])
+    stats, groups, ends, links, uses = aligned
+    pairs, at = np.unique(links, return_inverse=True)
     in_docs, docs = np.zeros(len(pairs), np.int64), []
     for doc_id, places in zip(ids, of_doc):
         if misspelt and not misspelt.isdisjoint(places):
@@ -183,18 +220,18 @@ def _block(own: Aligner, block: int, ids: list[int | None], texts: list[str | No
     fields = [pa.array([d[i] for d in docs], DOC.field(i).type) for i in range(DOC.num_fields)]
     rows = pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), pa.StructArray.from_arrays(fields, fields=list(DOC)))
     return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int64()), rows, *(pa.array([x.astype(np.int64).tobytes()], pa.binary()) for x in arrays)], names=["block", "docs", *ARRAYS]
+        [pa.array([block], pa.int64()), rows, *(pa.array([x.astype(t).tobytes()], pa.binary()) for x, t in zip(arrays, ARRAYS.values()))], names=["block", "docs", *ARRAYS]
     )
 
 
-def _aligned_blocks(batches: Iterator[pa.RecordBatch], file_a: str, file_b: str) -> Iterator[pa.RecordBatch]:
+def _aligned_blocks(batches: Iterator[pa.RecordBatch], file_a: str, file_b: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
     own, block, ids, texts, size = aligner(file_a, file_b), TaskContext.get().partitionId() << 32, [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             ids.append(doc_id)
             texts.append(text.as_py())
             size += len(texts[-1] or "") + 64
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield _block(own, block, ids, texts)
                 block, ids, texts, size = block + 1, [], [], 0
     if ids:
@@ -203,7 +240,7 @@ def _aligned_blocks(batches: Iterator[pa.RecordBatch], file_a: str, file_b: str)
 
 def _with_counts(row: dict, held: np.ndarray, best: np.ndarray, size_b: int) -> pa.RecordBatch:
     """The block's documents with what the corpus-wide counts say of their links."""
-    ends, codes, uses, pairs = (np.frombuffer(row[c], np.int64) for c in ("ends", "codes", "uses", "pairs"))
+    ends, codes, uses, pairs = (np.frombuffer(row[c], ARRAYS[c]) for c in ("ends", "codes", "uses", "pairs"))
     counts = np.zeros(len(pairs), np.int64)
     for answer in row["counts"] or ():
         counts[answer["place"]] = answer["n"]
@@ -221,7 +258,7 @@ def _with_counts(row: dict, held: np.ndarray, best: np.ndarray, size_b: int) ->
     return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array([d["groups_sha256"] for d in docs], pa.string())], names=names)
 
 
-def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
+def align_tokenizers(docs: DataFrame, file_a: str, file_b: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256`` for every row of ``docs``.
 
     ``file_a`` is a byte-level file of the ``tokenizers`` library and reads each text with a space
@@ -238,27 +275,24 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     own = aligner(file_a, file_b)
     size_a, size_b = own.size_a, own.size_b
 
-    def numbers(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(column.as_py(), np.int64)
-
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size_a, np.int64)
         for batch in batches:
             for vector in batch.column(0):
-                total += numbers(vector)
+                total += np.frombuffer(vector.as_py(), ARRAYS["same_docs"])
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["a", "n"])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, pairs, in_docs in zip(*batch.columns):
-                keys = numbers(pairs)
-                columns = [np.full(len(keys), block.as_py()), np.arange(len(keys)), keys, numbers(in_docs)]
+                keys = np.frombuffer(pairs.as_py(), ARRAYS["pairs"])
+                columns = [np.full(len(keys), block.as_py()), np.arange(len(keys)), keys, np.frombuffer(in_docs.as_py(), ARRAYS["pair_docs"])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["block", "place", "pair", "docs"])
 
     with Workspace(docs.sparkSession, "alignment") as work:
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        blocks = work.keep(texts.mapInArrow(lambda batches: _aligned_blocks(batches, file_a, file_b), BLOCKS))
+        blocks = work.keep(texts.mapInArrow(lambda batches: _aligned_blocks(batches, file_a, file_b, block_bytes), BLOCKS))
         held = np.zeros(size_a, np.int64)
         for a, n in blocks.select("same_docs").mapInArrow(add_up, "a long, n long").groupBy("a").agg(F.sum("n")).collect():
             held[a] = n
