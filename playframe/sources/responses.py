@@ -27,23 +27,20 @@ DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
 
 JSON_WHITESPACE = " \t\n\r"
+END_MARK = "end of body 7d0c5be1"
 
 
 def parses_as_json(body: str | Column = "body") -> Column:
     """True when the body is JSON other than ``null``; null, empty and HTML bodies are false.
 
-    Objects and arrays, nearly every body, are validated by functions that skip
-    nested values without building them; any other text gets a full parse.  Those
-    functions stop after the first value, so the body is also read as the only and as
-    the first element of an array, which fails if any text follows the value.
+    The strict parser rejects single quotes and raw control characters, but stops after the
+    first value.  The body is therefore read as the first of two array elements: only if
+    nothing else follows its value does the mark stand second.
     """
     b = F.col(body) if isinstance(body, str) else body
-    first = F.substring(F.ltrim(b, F.lit(JSON_WHITESPACE)), 1, 1)
-    v = F.try_parse_json(b)
-    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
-    leading = F.json_array_length(F.concat(F.lit("["), b, F.lit(",0]"))) == 2
-    value = F.when(first.isin("{", "["), F.lit(True)).otherwise(v.isNotNull() & ~F.is_variant_null(v))
-    return F.coalesce(value & alone & leading, F.lit(False))
+    v = F.try_parse_json(F.concat(F.lit("["), b, F.lit(f',"{END_MARK}"]')))
+    whole = F.try_variant_get(v, "$[1]", "string") == END_MARK
+    return F.coalesce(whole & ~F.is_variant_null(F.try_variant_get(v, "$[0]", "variant")), F.lit(False))
 
 
 def is_usable() -> Column:

@@ -80,10 +80,27 @@ POINTER_SCHEMA = "endpoint string, request_key string, response_id bigint, fetch
 SNAPSHOT_BUCKETS = 64
 
 
+SNAPSHOT_SCHEMA = "response_id bigint, endpoint string, request_key string, body string, bucket bigint"
+
+
 def _bucket(key: str = "request_key"):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(SNAPSHOT_BUCKETS))
 
 
+def _plays_of(bodies: DataFrame) -> DataFrame:
+    """Plays of the games whose snapshots are in ``bodies``, with the ids of these snapshots."""
+    from playframe.plans.plays import PLAY_FIELDS, plays_from_games
+    from playframe.sources.payloads import v2_participants
+
+    bodies = bodies.withColumn("status_code", F.lit(200))
+    v3 = bodies.where(F.col("endpoint") == schemas.PBP_V3)
+    v2 = bodies.where(F.col("endpoint") == schemas.PBP_V2)
+    games = v3_games(v3, keep=["response_id"], fields=PLAY_FIELDS).withColumnRenamed("response_id", "v3_response_id")
+    v2_ids = v2.select(F.col("request_key").alias("game_id"), F.col("response_id").alias("v2_response_id"))
+    plays = plays_from_games(games.drop("v3_response_id"), v2_participants(v2))
+    return plays.join(games.select("game_id", "v3_response_id"), "game_id").join(v2_ids, "game_id", "left")
+
+
 def run_plays_stream(
     spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -98,9 +115,6 @@ def run_plays_stream(
     table shows only rows built from the current pointers, so a newer snapshot
     replaces a game's plays without deleting files.
     """
-    from playframe.plans.plays import PLAY_FIELDS, plays_from_games
-    from playframe.sources.payloads import v2_participants
-
     pointers = VersionedTable(spark, f"{out_dir}/pointers", POINTER_SCHEMA)
     snapshots = f"{out_dir}/snapshots"
     plays_root = f"{out_dir}/plays"
@@ -119,20 +133,10 @@ def run_plays_stream(
         ).partitionBy("bucket").parquet(snapshots)
         changed = moved.select("request_key").distinct()
         wanted = merged.join(changed, "request_key", "left_semi").withColumn("bucket", _bucket())
-        stored = spark.read.parquet(snapshots)
-        bodies = (
-            stored.join(wanted.select("bucket", "response_id"), ["bucket", "response_id"], "left_semi")
-            .dropDuplicates(["response_id"])
-            .withColumn("status_code", F.lit(200))
-        )
-        v3 = bodies.where(F.col("endpoint") == schemas.PBP_V3)
-        v2 = bodies.where(F.col("endpoint") == schemas.PBP_V2)
-        games = v3_games(v3, keep=["response_id"], fields=PLAY_FIELDS).withColumnRenamed(
-            "response_id", "v3_response_id"
-        )
-        v2_ids = v2.select(F.col("request_key").alias("game_id"), F.col("response_id").alias("v2_response_id"))
-        plays = plays_from_games(games.drop("v3_response_id"), v2_participants(v2))
-        plays = plays.join(games.select("game_id", "v3_response_id"), "game_id").join(v2_ids, "game_id", "left")
+        # Nothing is stored yet while every fetch has failed.
+        stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshots)
+        wanted = wanted.select("bucket", "response_id")
+        plays = _plays_of(stored.join(wanted, ["bucket", "response_id"], "left_semi").dropDuplicates(["response_id"]))
         # The commit names the folder, so plays of a run that stopped before it are never read.
         folder = f"{batch_id}-{uuid.uuid4().hex}"
         plays.write.parquet(f"{plays_root}/{folder}")
@@ -154,7 +158,9 @@ def current_plays(spark: SparkSession, out_dir: str) -> DataFrame:
     """The plays table as of the latest commit: rows built from the current snapshots."""
     table = VersionedTable(spark, f"{out_dir}/pointers", POINTER_SCHEMA)
     pointers = table.latest()
-    plays = spark.read.parquet(*(f"{out_dir}/plays/{b.partition(' ')[2]}" for b in table.done_batches()))
+    folders = [f"{out_dir}/plays/{b.partition(' ')[2]}" for b in table.done_batches()]
+    schema = _plays_of(spark.createDataFrame([], SNAPSHOT_SCHEMA)).schema
+    plays = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
     v3 = pointers.where(F.col("endpoint") == schemas.PBP_V3).select(
         F.col("request_key").alias("game_id"), F.col("response_id").alias("v3_response_id")
     )

@@ -118,3 +118,18 @@ def test_newer_snapshot_replaces_a_games_plays(spark, scratch):
     assert _rows(again) == _rows(got)
     scores = live.run_live_game_scores(spark, data, f"{scratch}/scores", max_files_per_trigger=1)
     assert {(r["game_id"], r["actions"]) for r in scores.collect()} == {("G1", 3), ("G2", 1)}
+
+
+def test_plays_stream_starts_with_failed_fetches(spark, scratch):
+    from datetime import datetime
+
+    from playframe import schemas
+
+    # Made-up fetches: two failures, then a game.
+    failed = [(1, "playbyplayv3", "G1", datetime(2026, 6, 19, 20, 0), 500, None), (2, "playbyplayv3", "G1", datetime(2026, 6, 19, 20, 1), 200, "<html>")]
+    game = '{"game": {"gameId": "G1", "actions": [{"actionNumber": 1, "period": 1}]}}'
+    data, out = f"{scratch}/data/api_responses.parquet", f"{scratch}/out"
+    spark.createDataFrame(failed, schemas.RESPONSES).coalesce(1).write.parquet(data)
+    assert live.run_plays_stream(spark, f"{scratch}/data", out).count() == 0
+    spark.createDataFrame([(3, "playbyplayv3", "G1", datetime(2026, 6, 19, 20, 2), 200, game)], schemas.RESPONSES).coalesce(1).write.mode("append").parquet(data)
+    assert [r["game_id"] for r in live.run_plays_stream(spark, f"{scratch}/data", out).collect()] == ["G1"]
