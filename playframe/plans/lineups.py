@@ -28,12 +28,12 @@ STINTS = (
 )
 
 
-def _number(text: str | None) -> int | None:
+def positive_number(text: str | None) -> int | None:
     """A positive id or period; 0, blank and null name nothing."""
     return int(text) or None if text and text.strip() else None
 
 
-def _seconds(clock: str | None) -> int | None:
+def clock_seconds(clock: str | None) -> int | None:
     minutes, colon, seconds = (clock or "").strip().partition(":")
     return 60 * int(minutes) + int(seconds) if colon else None
 
@@ -43,10 +43,10 @@ def _guessed_starters(rows: list[dict], known: set) -> dict:
     first: dict[tuple, dict[int, bool]] = defaultdict(dict)
     length: dict[int | None, int] = {}
     for row in rows:
-        kind, period = row["EVENTMSGTYPE"], _number(row["PERIOD"])
-        length[period] = max(length.get(period, 0), _seconds(row["PCTIMESTRING"]) or 0)
+        kind, period = row["EVENTMSGTYPE"], positive_number(row["PERIOD"])
+        length[period] = max(length.get(period, 0), clock_seconds(row["PCTIMESTRING"]) or 0)
         for slot in (1, 2, 3):
-            player, team = _number(row[f"PLAYER{slot}_ID"]), _number(row[f"PLAYER{slot}_TEAM_ID"])
+            player, team = positive_number(row[f"PLAYER{slot}_ID"]), positive_number(row[f"PLAYER{slot}_TEAM_ID"])
             if player and team and (period, team) not in known:
                 first[period, team].setdefault(player, not (kind == SUBSTITUTION and slot == 2))
     return {place: ({p for p, started in seen.items() if started}, length[place[0]]) for place, seen in first.items()}
@@ -73,7 +73,7 @@ def replay(rows: list[dict], lineups: list[dict], guess: bool = False) -> dict[t
         return tally[(*place, tuple(sorted(court[place])))]
 
     for row in rows:
-        period, team, clock = _number(row["PERIOD"]), _number(row["PLAYER1_TEAM_ID"]), _seconds(row["PCTIMESTRING"])
+        period, team, clock = positive_number(row["PERIOD"]), positive_number(row["PLAYER1_TEAM_ID"]), clock_seconds(row["PCTIMESTRING"])
         place = (period, team)
         if clock is not None:
             latest[period] = min(clock, latest.get(period, clock))
@@ -81,8 +81,8 @@ def replay(rows: list[dict], lineups: list[dict], guess: bool = False) -> dict[t
             if clock is not None:
                 group(place)[0] += since[place] - clock
                 since[place] = clock
-            court[place].discard(_number(row["PLAYER1_ID"]))
-            court[place] |= {_number(row["PLAYER2_ID"])} - {None}
+            court[place].discard(positive_number(row["PLAYER1_ID"]))
+            court[place] |= {positive_number(row["PLAYER2_ID"])} - {None}
         if row["SCORE"] and row["SCORE"].strip():
             total = sum(map(int, row["SCORE"].split("-")))
             if place in court:
@@ -95,16 +95,22 @@ def replay(rows: list[dict], lineups: list[dict], guess: bool = False) -> dict[t
     return tally
 
 
+def games_with_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per game: its v2 rows as ``rows``, cells under the names of ``HEADERS``, and its stored ``lineups``."""
+    staged = with_result_set(current_v2(spark, data_dir), ["request_key"])
+    cells = cells_at(F.col("rows"), *[header_index(h) for h in HEADERS])
+    named = cells.cast("array<struct<" + ", ".join(f"{h}: string" for h in HEADERS) + ">>")
+    games = staged.select(F.col("request_key").alias("game_id"), named.alias("rows"))
+    lineup = F.struct("lineup_id", "period", "team_id", "length_s", "starters")
+    lineups = period_lineups(spark, data_dir).groupBy("game_id").agg(F.collect_list(lineup).alias("lineups"))
+    return games.join(lineups, "game_id", "left")
+
+
 def stints(spark: SparkSession, data_dir: str, guess: bool = False) -> DataFrame:
     """Time and points of every group of players, per game, period and team.
 
     ``guess`` infers the starters of periods without a stored lineup, which are left out otherwise.
     """
-    staged = with_result_set(current_v2(spark, data_dir), ["request_key"])
-    cells = cells_at(F.col("rows"), *[header_index(h) for h in HEADERS])
-    games = staged.select(F.col("request_key").alias("game_id"), cells.alias("rows"))
-    lineup = F.struct("lineup_id", "period", "team_id", "length_s", "starters")
-    lineups = period_lineups(spark, data_dir).groupBy("game_id").agg(F.collect_list(lineup).alias("lineups"))
 
     def replayed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = ["game_id", "period", "team_id", "players", "seconds", "points_for", "points_against"]
@@ -113,12 +119,11 @@ def stints(spark: SparkSession, data_dir: str, guess: bool = False) -> DataFrame
         for batch in batches:
             for k in range(batch.num_rows):
                 game = batch.slice(k, 1).to_pylist()[0]
-                rows = [dict(zip(HEADERS, row.values())) for row in game["rows"] or []]
-                tally = replay(rows, game["lineups"] or [], guess)
+                tally = replay(game["rows"] or [], game["lineups"] or [], guess)
                 found = [dict(zip(fields, (game["game_id"], *group, *sums))) for group, sums in tally.items()]
                 yield pa.RecordBatch.from_pylist(found, schema=schema)
 
-    return games.join(lineups, "game_id", "left").mapInArrow(replayed, STINTS)
+    return games_with_lineups(spark, data_dir).mapInArrow(replayed, STINTS)
 
 
 def lineup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
