@@ -67,7 +67,8 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFrame
     is at least ``least_cosine``.  Rows with a null label, and vectors that are null, empty, all
     zero or hold null or non-finite parts, link with nothing.  ``component_id`` is the smallest
     ``vec_id`` reachable over links, ``n_links`` counts the other rows linked directly.  Repeated
-    rows are linked to each other like any equal vectors; other columns are not read.
+    rows are linked to each other like any equal vectors, different vectors may share an id, and
+    other columns are not read.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"), "label")
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
@@ -86,8 +87,9 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFrame
             out.iloc[at] = [c.tobytes() for c in found]
         return out
 
-    classes = rows.where(usable).groupBy("label", "v").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
-    classes = persisted(classes, "vectors")
+    # Different vectors can share an id, so each class of equal vectors has a number of its own.
+    classes = rows.where(usable).groupBy("label", "v").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    classes = persisted(classes.withColumn("rep", F.monotonically_increasing_id()), "vectors")
     signed = persisted(classes.select("rep", "copies", "label", unit("v").alias("unit")).withColumn("codes", codes("unit")), "vectors")
     # The code of table t stands in bytes 4t to 4t + 3.
     tables = F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1)))
@@ -107,10 +109,12 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFrame
     told = persisted(groups.select("members").mapInArrow(compare, "rep long, links long, tied_to long"), "vectors")
     links = told.groupBy("rep").agg(F.sum("links").alias("links"))
     components = connected_components(told.select(F.col("rep").alias("a"), F.col("tied_to").alias("b")), "vectors")
+    linked_ids = components.join(classes.select(F.col("rep").alias("node"), "first_id"), "node")
+    named = linked_ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
     result = (
         classes.join(links, "rep", "left")
-        .join(components, F.col("rep") == F.col("node"), "left")
-        .select("label", "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id"))
+        .join(components.join(named, "component"), F.col("rep") == F.col("node"), "left")
+        .select("label", "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id"))
     )
     linked = rows.where(usable).join(result, ["label", "v"]).select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

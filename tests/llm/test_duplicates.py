@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -108,6 +109,20 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert got == {i: (count[i], low[i], low[i] == i) for i in range(len(rows))}
 
 
+def test_different_vectors_with_one_id(spark):
+    draw = np.random.default_rng(4)
+    near = [(b + draw.standard_normal(24) * 0.05).tolist() for b in draw.standard_normal((12, 24)) for _ in range(4)]
+    rows = [(i % 9, v, 0) for i, v in enumerate([*near, near[0], near[5]])]
+    units = np.array([v for _, v, _ in rows])
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    linked = [(i, j) for i, j in np.argwhere(units @ units.T >= 0.98).tolist() if i > j]
+    group = groups(len(rows), linked)
+    low = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in group}
+    wanted = Counter((rows[i][0], sum(i in p for p in linked), low[group[i]]) for i in range(len(rows)))
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert Counter((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == wanted
+
+
 def plain_removal(texts, length):
     raw, seen = [(t or "").encode() for t in texts], {}
     for d, t in enumerate(raw):
