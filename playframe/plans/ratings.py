@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playframe.plans.games import distinct_games
-from playframe.session import checkpoint_root
+from playframe.session import checkpoint_root, checkpointed
 
 ELO_START = 1500.0
 ELO_K = 20.0
@@ -18,9 +17,7 @@ ELO_K = 20.0
 ELO_GAMES_PER_STEP = 500_000
 
 DAMPING = 0.85
-# Up to this many teams the PageRank system is solved exactly in one task; the
-# edge list it receives is bounded by the square of this number.
-PAGERANK_DENSE_MAX_TEAMS = 1_000
+RANKS = "team string, rank double"
 
 
 def elo_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,66 +108,26 @@ def beat_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return nodes, edges
 
 
-def _dense_pagerank(damping: float):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        teams = sorted(set(pdf.loc[pdf["kind"] == "node", "src"]))
-        index = {t: i for i, t in enumerate(teams)}
-        n = len(teams)
-        m = np.zeros((n, n))
-        e = pdf[pdf["kind"] == "edge"]
-        for s, d, w in zip(e["src"], e["dst"], e["w"]):
-            m[index[d], index[s]] += w
-        out = m.sum(axis=0)
-        m[:, out > 0] /= out[out > 0]
-        m[:, out == 0] = 1.0 / n
-        r = np.linalg.solve(np.eye(n) - damping * m, np.full(n, (1 - damping) / n))
-        r /= r.sum()
-        return pd.DataFrame({"team": teams, "rank": r})
-
-    return solve
-
-
-def team_pagerank(
-    spark: SparkSession, data_dir: str, *, damping: float = DAMPING,
-    dense_max_teams: int = PAGERANK_DENSE_MAX_TEAMS, tol: float = 1e-12, max_iter: int = 500,
-) -> DataFrame:
+def team_pagerank(spark: SparkSession, data_dir: str, *, damping: float = DAMPING, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
     """PageRank of teams on the graph of who beat whom (edge loser -> winner).
 
-    A team that never lost spreads its rank evenly over all teams.  With at most
-    ``dense_max_teams`` teams the linear system is solved exactly in one task;
-    beyond that a distributed power iteration runs, checkpointed every few steps.
+    A team that never lost spreads its rank evenly over all teams.  The edges are stored once, and each
+    round adds up what every team receives; only one number per team, of which a league has
+    a fixed few, passes through the driver.  Raises an error if ``max_iter`` rounds do not settle.
     """
     nodes, edges = beat_edges(spark, data_dir)
-    n = nodes.count()
-    if n <= dense_max_teams:
-        rows = nodes.select(F.lit("node").alias("kind"), F.col("team").alias("src"),
-                            F.lit(None).cast("string").alias("dst"), F.lit(None).cast("double").alias("w"))
-        rows = rows.unionByName(edges.select(F.lit("edge").alias("kind"), "src", "dst", "w"))
-        return rows.groupBy(F.lit(0).alias("_g")).applyInPandas(_dense_pagerank(damping), "team string, rank double")
-    return _distributed_pagerank(nodes, edges, n, damping, tol, max_iter)
-
-
-def _distributed_pagerank(nodes, edges, n, damping, tol, max_iter):
-    checkpoint_root(nodes.sparkSession)
-    out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    dangling = nodes.join(out.select(F.col("src").alias("team")), "team", "left_anti")
-    ranks = nodes.select("team", F.lit(1.0 / n).alias("rank"))
-    for i in range(max_iter):
-        lost = dangling.join(ranks, "team").agg(F.sum("rank")).first()[0] or 0.0
-        flow = norm.join(ranks.withColumnRenamed("team", "src"), "src").groupBy(F.col("dst").alias("team")).agg(
-            F.sum(F.col("p") * F.col("rank")).alias("flow")
-        )
-        base = (1 - damping) / n + damping * lost / n
-        new = nodes.join(flow, "team", "left").select(
-            "team", (F.lit(base) + damping * F.coalesce("flow", F.lit(0.0))).alias("rank")
-        )
-        if i % 5 == 4:
-            new = new.checkpoint()
-        diff = new.join(ranks.withColumnRenamed("rank", "old"), "team").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))
-        ).first()[0]
-        ranks = new
-        if diff < tol:
-            break
-    return ranks
+    lost = edges.groupBy("src").agg(F.sum("w").alias("lost"))
+    shares = checkpointed(edges.join(lost, "src").select("src", "dst", (F.col("w") / F.col("lost")).alias("share")))
+    teams = sorted(r["team"] for r in nodes.collect())
+    ranks = dict.fromkeys(teams, 1 / max(1, len(teams)))
+    unbeaten = set(teams) - {r["src"] for r in shares.select("src").distinct().collect()}
+    for _ in range(max_iter):
+        now = F.broadcast(spark.createDataFrame(list(ranks.items()), RANKS).withColumnRenamed("team", "src"))
+        received = shares.join(now, "src").groupBy("dst").agg(F.sum(F.col("share") * F.col("rank")).alias("rank")).collect()
+        flow = {r["dst"]: r["rank"] for r in received}
+        even = (1 - damping + damping * sum(ranks[t] for t in unbeaten)) / max(1, len(teams))
+        new = {t: even + damping * flow.get(t, 0.0) for t in teams}
+        moved, ranks = sum(abs(new[t] - ranks[t]) for t in teams), new
+        if moved < tol:
+            return spark.createDataFrame(list(ranks.items()), RANKS)
+    raise RuntimeError(f"ranks did not settle in {max_iter} rounds")

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pytest
 
 from playframe.plans import games, ratings, summaries
 
@@ -86,9 +87,8 @@ def test_pagerank_power_iteration(spark, data_root):
     assert abs(sum(got.values()) - 1) < 1e-9
     for t in teams:
         assert abs(got[t] - r[ix[t]]) < 1e-9
-    dist = {x["team"]: x["rank"] for x in ratings.team_pagerank(spark, data_dir, dense_max_teams=0).collect()}
-    for t in teams:
-        assert abs(dist[t] - r[ix[t]]) < 1e-8
+    with pytest.raises(RuntimeError, match="did not settle"):
+        ratings.team_pagerank(spark, data_dir, max_iter=2)
 
 
 def test_lead_changes_and_final_scores(spark, data_root):
