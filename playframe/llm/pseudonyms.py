@@ -20,9 +20,10 @@ END = r"(?:(?=T[0-9]{2})|(?![\w@]|[.-][0-9]))"
 FORMATS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])",
-    "date": r"(?:1[6-9]|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.(?:1[6-9]|20)[0-9]{2}|[01][0-9]/[0-3][0-9]/(?:1[6-9]|20)[0-9]{2}",
-    "phone": r"(?:\+?[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+[0-9]{1,3}(?:[ .-][0-9]{2,4}){3}|\+[0-9]{8,15}",
+    "date": r"(?:1[6-9]|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.(?:1[6-9]|20)[0-9]{2}|[0-3][0-9]/[0-3][0-9]/(?:1[6-9]|20)[0-9]{2}|(?:1[6-9]|20)[0-9]{2}/[01][0-9]/[0-3][0-9]",
+    "phone": r"(?:\+?[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+[0-9]{1,3}(?:[ .-][0-9]{2,4}){3}|\+[0-9]{1,3}[ .-][0-9]{2,5}[ .-][0-9]{5,8}|\+[0-9]{8,15}",
     "social": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+    "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
 }
 #: Cards in any grouping; a number before a date or phone number is not joined with it.
 FORMATS["card"] = rf"[0-9](?:[0-9]|[ -](?!(?:{'|'.join(FORMATS.values())}){END})[0-9]){{12,18}}"
@@ -32,7 +33,17 @@ USUAL_CARD = r"[0-9]{13,19}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3}|[0
 CARD_END = r"(?!\w|\.[0-9]|[\w.%+-]*@)"
 #: Every place where one could start.  Beside another four digits only an issuer's first digits count, or lists of years would hold cards.
 CARD_PLACES = rf"{BEGIN}(?:(?=[3-6]|2[2-7])|(?<![0-9]{{4}}[ -])(?![0-9]{{4}}(?:[ -][0-9]{{4}}){{4}}))(?=({USUAL_CARD}){CARD_END})"
-DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
+#: How dates are written; with slashes, the day comes first only where it cannot be a month.
+DATE_FORMATS = {
+    "yyyy-MM-dd": r"^[0-9]{4}-",
+    "yyyy/MM/dd": r"^[0-9]{4}/",
+    "dd.MM.yyyy": r"\.",
+    "MM/dd/yyyy": r"^[01][0-9]/(?<!1[3-9]/)",
+    "dd/MM/yyyy": r"^(?:1[3-9]|[23][0-9])/",
+}
+LAST_MONTH = 12
+#: Each try ends with a day beyond the twelfth in three of five cases, so none is left after so many.
+TRIES = 64
 ROUNDS = 8
 
 
@@ -100,21 +111,45 @@ def _ip(key: str, value: Column) -> Column:
     return F.transform(F.array(new), lambda n: F.concat(octets(n["high"]), F.lit("."), octets(n["low"])))[0]
 
 
-def _date(key: str, value: Column) -> Column:
+def _moved_day(key: str, day: Column) -> Column:
     """Another day of the same century; 36,525 days are 75 x 487, and 36,524 are 92 x 397."""
+    first = F.make_date((F.floor(F.year(day) / 100) * 100).cast("int"), F.lit(1), F.lit(1))
+    leap = F.year(first) % 400 == 0
+    highs, lows = F.when(leap, 75).otherwise(92), F.when(leap, 487).otherwise(397)
+    past = F.datediff(day, first)
+    new = _permuted(key, "date", F.floor(past / lows), past % lows, highs, lows)
+    return F.date_add(first, (new["high"] * lows + new["low"]).cast("int"))
+
+
+def _date(key: str, value: Column) -> Column:
+    """A day-first date with slashes moves on until its day is no month again, so no two dates become one."""
     out = value
-    for mark, layout in DATE_FORMATS.items():
+    for layout, pattern in DATE_FORMATS.items():
         day = F.try_to_timestamp(value, F.lit(layout)).cast("date")
-        first = F.make_date((F.floor(F.year(day) / 100) * 100).cast("int"), F.lit(1), F.lit(1))
-        leap = F.year(first) % 400 == 0
-        highs, lows = F.when(leap, 75).otherwise(92), F.when(leap, 487).otherwise(397)
-        past = F.datediff(day, first)
-        new = _permuted(key, "date", F.floor(past / lows), past % lows, highs, lows)
-        moved = F.date_add(first, (new["high"] * lows + new["low"]).cast("int"))
-        out = F.when(F.contains(value, F.lit(mark)), F.coalesce(F.date_format(moved, layout), value)).otherwise(out)
+        moved = _moved_day(key, day)
+        if layout == "dd/MM/yyyy":
+            moved = F.aggregate(F.sequence(F.lit(1), F.lit(TRIES)), moved, lambda d, _: F.when(F.day(d) > LAST_MONTH, d).otherwise(_moved_day(key, d)))
+        out = F.when(value.rlike(pattern), F.coalesce(F.date_format(moved, layout), value)).otherwise(out)
     return out
 
 
+def iban_rest(text: Column) -> Column:
+    """Remainder modulo 97 of letters and digits read as one number, A counting as 10 and Z as 35."""
+    number = lambda c: F.when(c.between("0", "9"), F.ascii(c) - ord("0")).otherwise(F.ascii(c) - ord("A") + 10)
+    add = lambda total, c: ((total * F.when(c.between("0", "9"), 10).otherwise(100) + number(c)) % 97).cast("int")
+    return F.aggregate(F.split(F.replace(text, F.lit(" "), F.lit("")), ""), F.lit(0), lambda total, c: F.when(c == "", total).otherwise(add(total, c)))
+
+
+def _iban(key: str, value: Column) -> Column:
+    """Country and letters stay, the last 18 digits of the account change, and the check digits follow."""
+    country, body = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
+    digits = _digits(body)
+    own = F.greatest(F.lit(0), F.length(digits) - 18)
+    new = _laid_out(body, F.concat(F.substring(digits, F.lit(1), own), _digits_permuted(key, "iban", F.substring(digits, own + 1, F.lit(18)))))
+    whole = F.transform(F.array(new), lambda n: F.concat(country, F.lpad((98 - iban_rest(F.concat(n, country, F.lit("00")))).cast("string"), 2, "0"), n))[0]
+    return F.when(iban_rest(F.concat(body, F.substring(value, 1, 4))) == 1, whole).otherwise(value)
+
+
 def _shifted(key: str, turn: Column, text: Column, other: Column) -> Column:
     """Letters and digits of ``text`` moved within their kind by amounts that ``other`` and the key decide."""
     noise = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), turn.cast("string"), other), 512)
@@ -147,6 +182,7 @@ def pseudonym(key: str, value: Column) -> Column:
         .when(whole("date"), _date(key, value))
         .when(whole("phone"), _phone(key, value))
         .when(whole("social"), _phone(key, value, "social"))
+        .when(whole("iban"), _iban(key, value))
         .otherwise(_card(key, value))
     )
 
@@ -161,8 +197,9 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     """``docs``, all columns, with the personal data in ``text`` replaced.
 
     Covers e-mail addresses, IP addresses, dates, phone and social security numbers, and
-    card numbers with a valid check digit.  Texts keep their length, null texts stay null, and
-    texts without personal data stay as they are.
+    card and bank account numbers (IBAN) with valid check digits.  Texts keep their length, null
+    and empty texts and those without personal data stay as they are, and repeated rows stay
+    repeated.
     """
     text = F.col("text").cast("string")
     others = lambda part: F.when(part.rlike(ANY), _replaced(part, F.lit(ANY), lambda value: pseudonym(key, value))).otherwise(part)
