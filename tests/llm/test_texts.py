@@ -63,6 +63,50 @@ def test_seeds_hit_every_way_to_change_three_of_fifteen_words():
         assert any(all(p + o not in changed for o in seed) for seed in decontamination.SEEDS for p in range(15 - seed[-1]))
 
 
+def plain_leaks(items, text):
+    """The best place of each item, from a word-by-word comparison at every place."""
+    doc, found = text.split(), []
+    for item_id, item in items:
+        item, best = item.split(), None
+        n = len(item)
+        for start in range(1 - n, len(doc)):
+            low, high = max(0, -start), min(n, len(doc) - start)
+            equal = [item[i] == doc[start + i] for i in range(low, high)]
+            share, first = sum(equal) / n, start + low
+            if share < 0.8 and n > 30 and high - low >= 30:
+                share, first = max(((sum(equal[i : i + 30]) / 30, -i) for i in range(high - low - 29)))
+                first = start + low - first
+            if share >= (0.8 if n >= 9 else 1):
+                best = max(best or (0, 0), (share, -first))
+        if best:
+            found.append((item_id, -best[1], best[0]))
+    return found
+
+
+@pytest.mark.parametrize("at_once", [1 << 20, 50])
+def test_leaks_equal_a_comparison_at_every_place(monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", at_once)
+    draw = random.Random(12)
+    for letters in ("ab", "abc", "abcdefghijkl"):
+        text = lambda n: " ".join(draw.choice((draw.choices(letters, k=n), [draw.choice(letters)] * n, list(letters * n)[:n])))
+        for _ in range(25):
+            items = [(k, text(draw.choice((3, 8, 9, 10, 14, 33, 45)))) for k in range(5)]
+            doc = " ".join([text(draw.randint(1, 60)), *(draw.choice(items)[1] for _ in range(2)), text(draw.randint(1, 60))])
+            got = [(i, first, pytest.approx(share)) for i, first, _, _, share in decontamination.PassageIndex(items).leaks(doc)]
+            assert plain_leaks(items, doc) == got
+
+
+def test_a_long_text_of_one_word_needs_little_memory():
+    import tracemalloc
+
+    items = [(k, "again " * (20 + k) + ("end" if k % 2 else "")) for k in range(100)]
+    index = decontamination.PassageIndex(items)
+    tracemalloc.start()
+    assert len(index.leaks("again " * 170_000)) == 100
+    assert tracemalloc.get_traced_memory()[1] < 300e6
+    tracemalloc.stop()
+
+
 def test_quality_is_learned_from_passages_and_ranks_held_out_documents(spark):
     draw = random.Random(8)
     rows, labels = [], []
