@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playframe.llm.storage import persisted
+
 BEGIN = r"(?<![\w.+@])"
 #: A time may follow a date directly, as in 2021-02-28T10:00.
 END = r"(?:(?=T[0-9]{2})|(?![\w@]|[.-][0-9]))"
@@ -47,13 +49,13 @@ TRIES = 64
 ROUNDS = 8
 
 
-def _random(key: str, kind: str, turn: Column, value: Column) -> Column:
+def _random(key: Column, kind: str, turn: Column, value: Column) -> Column:
     """A keyed random number under 2^60 for a value."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), turn.cast("string"), value.cast("string")), 256)
+    digest = F.sha2(F.concat_ws("|", key, F.lit(kind), turn.cast("string"), value.cast("string")), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def _permuted(key: str, kind: str, high: Column, low: Column, highs: Column, lows: Column) -> Column:
+def _permuted(key: Column, kind: str, high: Column, low: Column, highs: Column, lows: Column) -> Column:
     """Keyed permutation of the numbers ``(high, low)`` below ``(highs, lows)``."""
     pair = lambda a, b: F.struct(a.cast("long").alias("high"), b.cast("long").alias("low"))
     return F.aggregate(
@@ -65,7 +67,7 @@ def _permuted(key: str, kind: str, high: Column, low: Column, highs: Column, low
     )
 
 
-def _digits_permuted(key: str, kind: str, digits: Column) -> Column:
+def _digits_permuted(key: Column, kind: str, digits: Column) -> Column:
     """Keyed permutation of digit strings of one length, up to 18 digits."""
     half, n = F.floor(F.length(digits) / 2).cast("int"), F.length(digits)
     power = lambda k: F.rpad(F.lit("1"), k + 1, "0").cast("long")
@@ -90,28 +92,28 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _card(key: str, value: Column) -> Column:
+def _card(key: Column, value: Column) -> Column:
     digits = _digits(value)
     body = _digits_permuted(key, "card", F.substring(digits, F.lit(1), F.length(digits) - 1))
     new = F.transform(F.array(body), lambda b: F.concat(b, ((10 - luhn_sum(b, 0) % 10) % 10).cast("string")))[0]
     return F.when(luhn_sum(digits, 1) % 10 == 0, _laid_out(value, new)).otherwise(value)
 
 
-def _phone(key: str, value: Column, kind: str = "phone") -> Column:
+def _phone(key: Column, value: Column, kind: str = "phone") -> Column:
     """The last ten digits change, so a number keeps its pseudonym with and without a country code."""
     digits = _digits(value)
     own = F.greatest(F.lit(0), F.length(digits) - 10)
     return _laid_out(value, F.concat(F.substring(digits, F.lit(1), own), _digits_permuted(key, kind, F.substring(digits, own + 1, F.lit(10)))))
 
 
-def _ip(key: str, value: Column) -> Column:
+def _ip(key: Column, value: Column) -> Column:
     part = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
     new = _permuted(key, "ip", part[0] * 256 + part[1], part[2] * 256 + part[3], F.lit(65536), F.lit(65536))
     octets = lambda n: F.array_join(F.array(F.floor(n / 256).cast("string"), (n % 256).cast("string")), ".")
     return F.transform(F.array(new), lambda n: F.concat(octets(n["high"]), F.lit("."), octets(n["low"])))[0]
 
 
-def _moved_day(key: str, day: Column) -> Column:
+def _moved_day(key: Column, day: Column) -> Column:
     """Another day of the same century; 36,525 days are 75 x 487, and 36,524 are 92 x 397."""
     first = F.make_date((F.floor(F.year(day) / 100) * 100).cast("int"), F.lit(1), F.lit(1))
     leap = F.year(first) % 400 == 0
@@ -121,7 +123,7 @@ def _moved_day(key: str, day: Column) -> Column:
     return F.date_add(first, (new["high"] * lows + new["low"]).cast("int"))
 
 
-def _date(key: str, value: Column) -> Column:
+def _date(key: Column, value: Column) -> Column:
     """A day-first date with slashes moves on until its day is no month again, so no two dates become one."""
     out = value
     for layout, pattern in DATE_FORMATS.items():
@@ -140,7 +142,7 @@ def iban_rest(text: Column) -> Column:
     return F.aggregate(F.split(F.replace(text, F.lit(" "), F.lit("")), ""), F.lit(0), lambda total, c: F.when(c == "", total).otherwise(add(total, c)))
 
 
-def _iban(key: str, value: Column) -> Column:
+def _iban(key: Column, value: Column) -> Column:
     """Country and letters stay, the last 18 digits of the account change, and the check digits follow."""
     country, body = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
     digits = _digits(body)
@@ -150,9 +152,9 @@ def _iban(key: str, value: Column) -> Column:
     return F.when(iban_rest(F.concat(body, F.substring(value, 1, 4))) == 1, whole).otherwise(value)
 
 
-def _shifted(key: str, turn: Column, text: Column, other: Column) -> Column:
+def _shifted(key: Column, turn: Column, text: Column, other: Column) -> Column:
     """Letters and digits of ``text`` moved within their kind by amounts that ``other`` and the key decide."""
-    noise = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), turn.cast("string"), other), 512)
+    noise = F.sha2(F.concat_ws("|", key, F.lit("email"), turn.cast("string"), other), 512)
 
     def moved(c: Column, i: Column) -> Column:
         by = F.conv(F.substring(noise, 2 * (i % 63) + 1, F.lit(3)), 16, 10).cast("int")
@@ -162,7 +164,7 @@ def _shifted(key: str, turn: Column, text: Column, other: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), moved), "")
 
 
-def _email(key: str, value: Column) -> Column:
+def _email(key: Column, value: Column) -> Column:
     """The name before the ``@`` changes letter by letter; the domain stays."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     half = F.floor(F.length(name) / 2).cast("int")
@@ -173,7 +175,7 @@ def _email(key: str, value: Column) -> Column:
     return F.concat(F.transform(F.array(new), lambda n: F.concat(n["a"], n["b"]))[0], F.lit("@"), domain)
 
 
-def pseudonym(key: str, value: Column) -> Column:
+def pseudonym(key: Column, value: Column) -> Column:
     """The pseudonym of one value; a value that fails its format's check stays as it is."""
     whole = lambda kind: value.rlike(f"^(?:{FORMATS[kind]})$")
     return (
@@ -193,17 +195,28 @@ def _replaced(text: Column, pattern: Column, new: Callable[[Column], Column], re
     return F.array_join(F.zip_with(F.split(text, pattern, -1), values, lambda part, value: F.concat(rest(part), F.coalesce(value, F.lit("")))), "")
 
 
-def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
+def random_key(spark: SparkSession) -> DataFrame:
+    """A new key in a stored table, drawn where it is written, so no query plan or log holds it."""
+    return persisted(spark.range(1).select(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("key")), "key")
+
+
+def pseudonymized(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs``, all columns, with the personal data in ``text`` replaced.
 
+    ``keys`` is a table of one row and one column, the secret key.  It is read when the job runs
+    and stays out of its plan.
+
     Covers e-mail addresses, IP addresses, dates, phone and social security numbers, and
     card and bank account numbers (IBAN) with valid check digits.  Texts keep their length, null
     and empty texts and those without personal data stay as they are, and repeated rows stay
     repeated.
     """
-    text = F.col("text").cast("string")
+    name, taken = "key", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    text, key = F.col("text").cast("string"), F.col(name)
     others = lambda part: F.when(part.rlike(ANY), _replaced(part, F.lit(ANY), lambda value: pseudonym(key, value))).otherwise(part)
     valid = F.filter(F.regexp_extract_all(text, F.lit(CARD_PLACES), F.lit(1)), lambda value: luhn_sum(_digits(value), 1) % 10 == 0)
     cards = F.concat(F.lit(f"{BEGIN}(?:"), F.when(F.size(valid) > 0, F.array_join(valid, "|")).otherwise("(?!)"), F.lit(f"){CARD_END}"))
     new = F.transform(F.array(cards), lambda pattern: _replaced(text, pattern, lambda value: _card(key, value), others))[0]
-    return docs.withColumn("text", F.when(text.rlike("[0-9@]"), new).otherwise(text))
+    return docs.withColumn(name, F.coalesce(keys.scalar(), F.raise_error(F.lit("the table of keys is empty")))).withColumn("text", F.when(text.rlike("[0-9@]"), new).otherwise(text)).drop(name)

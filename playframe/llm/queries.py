@@ -12,7 +12,7 @@ from playframe.llm import alignment, decontamination, packing, perspectives, pse
 SIMHASH_WORDS = 3
 SIMHASH_BITS = 3
 SEQUENCE_LENGTH = 1024
-KEY_SETTING = "spark.playframe.pseudonymKey"
+KEY_SETTING = "spark.playframe.pseudonymKeyFile"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,9 +24,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The secret behind the pseudonyms, from the session's settings; the default is for trials only."""
-    return spark.conf.get(KEY_SETTING, "trial")
+def pseudonym_key(spark: SparkSession) -> DataFrame:
+    """The secret behind the pseudonyms: one line in the text file that the session's settings name, else drawn anew."""
+    path = spark.conf.get(KEY_SETTING, None)
+    return spark.read.text(path) if path else pseudonyms.random_key(spark)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
