@@ -8,6 +8,8 @@ documents and then scores every passage of every document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,31 +19,39 @@ PASSAGE_BYTES = 512
 FEATURES = 512
 HIDDEN = 24
 SAMPLE_PER_CLASS = 1500
+#: Of longer texts, this many passages from all parts are used in training; scores always use all.
+TRAINING_PASSAGES = 128
 EPOCHS = 25
 PASSAGES_AT_ONCE = 2048
 
 
-def passage_features(text: str | None) -> np.ndarray:
+def passage_features(text: str | None) -> Iterator[np.ndarray]:
     """A row for each passage of the whole text: normalised trigram counts, and how varied they are.
 
-    An empty text has one passage of zeros.
+    Rows come in blocks of up to ``PASSAGES_AT_ONCE``.  An empty text has one passage of zeros.
     """
     data = np.frombuffer((text or "").encode(), np.uint8)
     passages = max(1, -(-len(data) // PASSAGE_BYTES))
-    out = np.zeros((passages, FEATURES + 1), np.float32)
     if len(data) < 3:
-        return out
+        yield np.zeros((passages, FEATURES + 1), np.float32)
+        return
     for low in range(0, passages, PASSAGES_AT_ONCE):
         high = min(passages, low + PASSAGES_AT_ONCE)
         own = data[low * PASSAGE_BYTES : high * PASSAGE_BYTES + 2].astype(np.uint32)
         codes = own[:-2] * np.uint32(0x9E3779B1) ^ own[1:-1] * np.uint32(0x85EBCA77) ^ own[2:] * np.uint32(0xC2B2AE3D)
         codes = (codes * np.uint32(0x27D4EB2F)) >> np.uint32(23)
-        rows = np.arange(len(codes)) // PASSAGE_BYTES
+        rows, out = np.arange(len(codes)) // PASSAGE_BYTES, np.empty((high - low, FEATURES + 1), np.float32)
         counts = np.bincount(rows * FEATURES + codes, minlength=(high - low) * FEATURES).reshape(-1, FEATURES)[: high - low]
         total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        out[low:high, :-1] = np.sqrt(counts / total)
-        out[low:high, -1] = (counts > 0).sum(axis=1) / np.minimum(total[:, 0], FEATURES)
-    return out
+        out[:, :-1] = np.sqrt(counts / total)
+        out[:, -1] = (counts > 0).sum(axis=1) / np.minimum(total[:, 0], FEATURES)
+        yield out
+
+
+def training_features(text: str | None) -> np.ndarray:
+    """Up to ``TRAINING_PASSAGES`` passages, evenly spread over the whole text."""
+    step = 1 + (max(1, -(-len((text or "").encode()) // PASSAGE_BYTES)) - 1) // TRAINING_PASSAGES
+    return np.concatenate([block[-k * PASSAGES_AT_ONCE % step :: step] for k, block in enumerate(passage_features(text))])
 
 
 def _sigmoid(x):
@@ -64,7 +74,7 @@ class PassageAttention:
 
     def score(self, text: str | None) -> float:
         """Probability that the document's label is 1."""
-        h = self.encode(passage_features(text))
+        h = np.concatenate([self.encode(x) for x in passage_features(text)])
         a = (np.tanh(h @ self.p["V"]) * _sigmoid(h @ self.p["U"])) @ self.p["w"]
         a = np.exp(a - a.max())
         return float(_sigmoid(a @ h / a.sum() @ self.p["c"] + self.p["b"]))
@@ -115,7 +125,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = SAMPL
     """Learn ``labels.quality`` (0 or 1) from texts that are not held out.
 
     Up to ``per_class`` documents of each label are drawn by the hash of their ids, so the
-    sample is the same each time.  Other labels than 0 and 1 are ignored, and of several
+    sample is the same each time.  Each gives up to ``TRAINING_PASSAGES`` passages, which bounds
+    what the driver holds.  Other labels than 0 and 1 are ignored, and of several
     labels for one document the highest counts.  Without documents of both labels, the
     model gives every text the share of label 1, or one half if there are no labels.
     """
@@ -125,7 +136,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = SAMPL
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([passage_features(t).astype(np.float16).tobytes() for t in texts])
+        return pd.Series([training_features(t).astype(np.float16).tobytes() for t in texts])
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", features("text").alias("x")).collect()
@@ -147,7 +158,11 @@ def quality_score(model: PassageAttention, text: str = "text"):
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every row of ``docs``, scored from its text alone."""
+    """``doc_id, held_out, score, predicted`` for every row of ``docs``, scored from its text alone.
+
+    Repeated rows get the same score each, rows without an id are scored but never trained on,
+    null texts score as empty ones, and other columns are not read.
+    """
     model = fit_quality_model(docs, labels)
     scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

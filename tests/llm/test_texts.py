@@ -128,6 +128,43 @@ def test_quality_is_learned_from_passages_and_ranks_held_out_documents(spark):
     assert quality.accepted(docs, known).columns == docs.columns
 
 
+def test_attention_gradients_equal_numeric_ones():
+    draw = np.random.default_rng(3)
+    model = quality.PassageAttention()
+    model.p = {k: draw.standard_normal(np.shape(v)) / 4 for k, v in model.p.items()}
+    x, bag = np.abs(draw.standard_normal((7, quality.FEATURES + 1))) / 30, np.array([0, 0, 0, 1, 2, 2, 2])
+    y, weight = np.array([1.0, 0.0, 0.0]), np.array([1.0, 0.5, 2.0])
+
+    def loss():
+        h, total = model.encode(x), 0.0
+        for k in range(3):
+            own = h[bag == k]
+            a = np.exp((np.tanh(own @ model.p["V"]) / (1 + np.exp(-own @ model.p["U"]))) @ model.p["w"])
+            p = 1 / (1 + np.exp(-(a @ own / a.sum() @ model.p["c"] + model.p["b"])))
+            total -= weight[k] * np.log(p if y[k] else 1 - p) / 3
+        return total
+
+    for name, gradient in model._gradients(x, bag, y, weight).items():
+        values = np.atleast_1d(model.p[name])
+        at = tuple(draw.integers(0, n) for n in values.shape)
+        sides = []
+        for step in (1e-5, -1e-5):
+            moved = values.copy()
+            moved[at] += step
+            model.p[name] = moved if np.ndim(gradient) else moved[0]
+            sides.append(loss())
+        model.p[name] = values if np.ndim(gradient) else values[0]
+        assert (sides[0] - sides[1]) / 2e-5 == pytest.approx(np.atleast_1d(gradient)[at], rel=1e-3, abs=1e-7)
+
+
+def test_training_takes_passages_from_all_parts_of_a_long_text():
+    text = "".join(chr(97 + k % 26) * quality.PASSAGE_BYTES for k in range(5000))
+    every = np.concatenate(list(quality.passage_features(text)))
+    assert len(every) == 5000
+    assert np.array_equal(quality.training_features(text), every[::40])
+    assert len(quality.training_features(None)) == 1 and len(quality.training_features("x" * 65_536)) == 128
+
+
 def test_quality_without_both_labels_gives_their_share(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
@@ -144,7 +181,7 @@ def luhn(number):
 def replaced(spark):
     def replace(*texts):
         df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, doc_id long")
-        out = pseudonyms.pseudonymized(df, KEY)
+        out = pseudonyms.pseudonymized(df, spark.createDataFrame([(KEY,)], "key string"))
         assert out.columns == df.columns
         return [r["text"] for r in out.orderBy("doc_id").collect()]
 
