@@ -160,3 +160,24 @@ def test_repeated_rows_repeat_each_other(spark):
     got = sorted((r["n_bytes"], len(r["kept"])) for r in repeats.remove_repeats(docs, 400).collect())
     assert got == [(10, 10), (640, 0), (640, 0), (641, len(plain_removal(["a" + text[::-1]], 400)[0][1]))]
     assert repeats.remove_repeats(docs.limit(0), 400).count() == 0
+
+
+def test_repeats_in_texts_longer_than_a_segment(spark):
+    draw = random.Random(4)
+    text = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passage, long = text(900), text(repeats.SEGMENT - 500)
+    texts = [long + passage + text(2000) + passage[:450], text(70) + passage + text(30), text(300) + passage[100:499], long[-700:] + text(9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_bytes"], bytes(r["kept"]), len(r["removed"])) for r in repeats.remove_repeats(docs, 400).collect()}
+    assert got == dict(enumerate(plain_removal(texts, 400)))
+
+
+def test_a_passage_between_differing_words_is_listed_once_a_block():
+    draw = random.Random(6)
+    text = lambda n: "".join(draw.choices("abcdefgh ", k=n)).encode()
+    passage = text(900)
+    texts = [text(500) + passage + text(500) for _ in range(200)]
+    digits, bundles = repeats._first_pass(0, texts, 400, 1)
+    inner = len(next(repeats._suffixes([passage], 400)).low)
+    own = sum(len(s.low) for s in repeats._suffixes(texts, 400))
+    assert len(digits["keys"][0].as_py()) // 8 <= own - 199 * (inner - 2)
