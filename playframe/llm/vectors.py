@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: sign hashing in several tables, exact cosine, components.
 
 Equal vectors are first folded into one, with their number.  Signs of random hyperplanes
-put the rest into buckets, once per table, and members of a bucket are compared by exact
-cosine.  A pair counts in the first table where it meets, so link counts need no list of
-pairs.
+put the rest into buckets, once per table.  Members of a bucket first compare all their signs,
+a few bytes each; the vectors themselves follow only to where a likely pair meets for the first
+time, and exact cosine decides there.  As a pair counts in one table, link counts need no list
+of pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,13 @@ def sign_codes(vectors: np.ndarray, seed: int = 11) -> np.ndarray:
     """For each row, ``TABLES`` numbers of ``SIGNS`` bits: on which side of each hyperplane it lies."""
     planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], TABLES * SIGNS))
     sides = (vectors @ planes > 0).reshape(len(vectors), TABLES, SIGNS)
-    return (sides << np.arange(SIGNS)).sum(axis=2).astype("<i4")
+    return (sides << np.arange(SIGNS)).sum(axis=2).astype("<u2")
+
+
+def most_differing_signs(least_cosine: float) -> int:
+    """How many signs of a linked pair can differ: ten standard deviations above the mean at the least cosine."""
+    share, signs = np.arccos(np.clip(least_cosine, -1, 1)) / np.pi, TABLES * SIGNS
+    return int(np.ceil(signs * share + 10 * np.sqrt(signs * share * (1 - share)) + 1))
 
 
 def _unit(vector) -> bytes:
@@ -38,19 +45,50 @@ def _unit(vector) -> bytes:
     return (v / np.sqrt((v * v).sum())).tobytes()
 
 
+class _Meeting:
+    """Vectors that share a bucket of one table: two blocks that meet each other, or one that meets itself."""
+
+    def __init__(self, side: np.ndarray, table: int, codes: list[bytes]):
+        self._codes, self._table = np.frombuffer(b"".join(codes), "<u2").reshape(len(side), TABLES), table
+        self.left, self.right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        self._alone = not len(self.right)
+        if self._alone:
+            self.right = self.left
+
+    def differing(self) -> np.ndarray:
+        """In how many signs each one on the left differs from each one on the right."""
+        signs = np.ascontiguousarray(self._codes).view("<u8")
+        return np.bitwise_count(signs[self.left][:, None] ^ signs[self.right][None]).sum(axis=2)
+
+    def pairs(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both members of each near pair, and whether no earlier table brought them together."""
+        i, j = np.nonzero(np.triu(near, 1) if self._alone else near)
+        i, j = self.left[i], self.right[j]
+        return i, j, ~(self._codes[i, : self._table] == self._codes[j, : self._table]).any(axis=1)
+
+
+def _likely(meetings: np.ndarray, members: pa.StructArray, ends: np.ndarray, most: int) -> pa.RecordBatch:
+    """Members of each meeting with a likely partner that they meet there first."""
+    ids, side, table = (members.field(k).to_numpy(zero_copy_only=False) for k in ("rep", "side", "table"))
+    codes, chosen, low = members.field("codes").to_pylist(), np.zeros(len(ids), bool), 0
+    for high in ends.tolist():
+        met = _Meeting(side[low:high], int(table[low]), codes[low:high])
+        i, j, new = met.pairs(met.differing() <= most)
+        chosen[low + i[new]] = chosen[low + j[new]] = True
+        low = high
+    columns = (np.repeat(meetings, np.diff(ends, prepend=0)), ids, side, table)
+    return pa.RecordBatch.from_arrays([pa.array(c[chosen]) for c in columns], names=["meeting", "rep", "side", "table"])
+
+
 def _link_counts(members: pa.StructArray, ends: np.ndarray, least_cosine: float) -> pa.RecordBatch:
     ids, copies, side, table = (members.field(k).to_numpy(zero_copy_only=False) for k in ("rep", "copies", "side", "table"))
     units, codes = (members.field(k).to_pylist() for k in ("unit", "codes"))
     out, low = [], 0
     for high in ends.tolist():
         v = np.frombuffer(b"".join(units[low:high]), np.float64).reshape(high - low, -1)
-        c = np.frombuffer(b"".join(codes[low:high]), "<i4").reshape(high - low, TABLES)
-        left, right = (np.flatnonzero(side[low:high] == s) for s in (0, 1))
-        cosine = v[left] @ v[right if len(right) else left].T
-        i, j = np.nonzero(cosine >= least_cosine if len(right) else np.triu(cosine >= least_cosine, 1))
-        i, j = left[i], (right if len(right) else left)[j]
+        met = _Meeting(side[low:high], int(table[low]), codes[low:high])
+        i, j, new = met.pairs(v[met.left] @ v[met.right].T >= least_cosine)
         root = smallest_reachable(high - low, i, j)
-        new = ~(c[i, : table[low]] == c[j, : table[low]]).any(axis=1)
         n = copies[low:high]
         links = np.bincount(i[new], n[j[new]], high - low) + np.bincount(j[new], n[i[new]], high - low)
         own = ids[low:high]
@@ -60,6 +98,14 @@ def _link_counts(members: pa.StructArray, ends: np.ndarray, least_cosine: float)
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["rep", "links", "tied_to"])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.StructArray, np.ndarray]]:
+    """A few meetings at a time: their numbers, all their members, and where those of each end."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, 64):
+            meetings, members = (c.slice(low, 64) for c in batch.columns)
+            yield meetings.to_numpy(), members.flatten(), np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))
+
+
 def near_vectors(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``embeddings``.
 
@@ -91,22 +137,29 @@ def near_vectors(embeddings: DataFrame, least_cosine: float = 0.98) -> DataFrame
     classes = rows.where(usable).groupBy("label", "v").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     classes = persisted(classes.withColumn("rep", F.monotonically_increasing_id()), "vectors")
     signed = persisted(classes.select("rep", "copies", "label", unit("v").alias("unit")).withColumn("codes", codes("unit")), "vectors")
-    # The code of table t stands in bytes 4t to 4t + 3.
+    # The code of table t stands in bytes 2t and 2t + 1.
     tables = F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1)))
     listed = signed.select("rep", "label", F.octet_length("unit").alias("size"), "codes", tables.alias("table")).select(
-        "rep", "label", "size", "table", F.substring("codes", 4 * F.col("table") + 1, F.lit(4)).alias("code")
+        "rep", "label", "size", "table", F.substring("codes", 2 * F.col("table") + 1, F.lit(2)).alias("code")
     )
     bucket = ["label", "size", "table", "code"]
-    meeting = meeting_groups(listed, bucket, "rep", BLOCK).join(signed.drop("label"), "rep")
-    groups = meeting.groupBy(*bucket, "meeting").agg(F.collect_list(F.struct("rep", "copies", "side", "table", "unit", "codes")).alias("members"))
+    met = meeting_groups(listed, bucket, "rep", BLOCK).join(signed.select("rep", "codes"), "rep")
+    coded = met.groupBy(*bucket, "meeting").agg(F.collect_list(F.struct("rep", "side", "table", "codes")).alias("members"))
+    most = most_differing_signs(least_cosine)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 64):
-                members = batch.column(0).slice(low, 64)
-                yield _link_counts(members.flatten(), np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False)), least_cosine)
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for meetings, members, ends in _slices(batches):
+            yield _likely(meetings, members, ends, most)
 
-    told = persisted(groups.select("members").mapInArrow(compare, "rep long, links long, tied_to long"), "vectors")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, members, ends in _slices(batches):
+            yield _link_counts(members, ends, least_cosine)
+
+    numbered = coded.select(F.monotonically_increasing_id().alias("meeting"), "members")
+    likely = persisted(numbered.mapInArrow(sift, "meeting long, rep long, side int, table int"), "vectors")
+    members = F.collect_list(F.struct("rep", "copies", "side", "table", "unit", "codes")).alias("members")
+    groups = likely.join(signed.drop("label"), "rep").groupBy("meeting").agg(members)
+    told = persisted(groups.mapInArrow(compare, "rep long, links long, tied_to long"), "vectors")
     links = told.groupBy("rep").agg(F.sum("links").alias("links"))
     components = connected_components(told.select(F.col("rep").alias("a"), F.col("tied_to").alias("b")), "vectors")
     linked_ids = components.join(classes.select(F.col("rep").alias("node"), "first_id"), "node")

@@ -181,3 +181,15 @@ def test_a_passage_between_differing_words_is_listed_once_a_block():
     inner = len(next(repeats._suffixes([passage], 400)).low)
     own = sum(len(s.low) for s in repeats._suffixes(texts, 400))
     assert len(digits["keys"][0].as_py()) // 8 <= own - 199 * (inner - 2)
+
+
+def test_signs_of_linked_vectors_differ_in_few_places():
+    rng = np.random.default_rng(8)
+    a = rng.standard_normal((3000, 48))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    side = rng.standard_normal(a.shape)
+    side -= (side * a).sum(axis=1)[:, None] * a
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    b = 0.98 * a + np.sqrt(1 - 0.98**2) * side
+    differing = np.bitwise_count(vectors.sign_codes(a) ^ vectors.sign_codes(b)).sum(axis=1)
+    assert differing.max() < vectors.most_differing_signs(0.98) < np.bitwise_count(vectors.sign_codes(a) ^ vectors.sign_codes(a[::-1])).sum(axis=1).mean() / 2
