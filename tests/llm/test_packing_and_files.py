@@ -4,10 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from playframe.llm import packing, token_files
+from playframe.llm import packing, token_files, tokens
 from playframe.llm.tokens import WordEncoder
 
 TEXTS = [None, "", " ", "one two  three\n four \n\nfive", "it's  twenty-five %%% ***", "naïve ÉTÉ übung\t日本語 text ", "a" * 3000, "word " * 2500, "one", "one", "<|endoftext|> x"]
@@ -59,6 +60,34 @@ def test_letters_and_marks_give_the_tokenizers_ids(name):
     assert np.frombuffer(WordEncoder(file(name)).encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_each_word_is_encoded_once_also_in_texts_with_blank_lines(name, monkeypatch):
+    words, encoded, new = [f"w{i}x" for i in range(30)], [], tokens._Words._new
+    text = "\n".join(f"{a} {b}" for a in words for b in words) + "\n\nend"
+    monkeypatch.setattr(tokens._Words, "_new", lambda self, word: encoded.append(word) or new(self, word))
+    ids = WordEncoder(file(name)).encode([text, text])
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [plain_ids(name, text, 0)[:-1]] * 2
+    assert len(encoded) <= 2 * len(words) + 2
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_forgotten_words_get_the_same_ids_again(name, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 100)
+    encoder = WordEncoder(file(name))
+    for text in [*TEXTS, *TEXTS[::-1], "\u00a0 a\u3000 b \u2003\nc\n\u2028d\x1c e\né à\n“f”"]:
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain_ids(name, text, 0)[:-1]
+
+
+def test_text_slices_hold_every_row_once(monkeypatch):
+    monkeypatch.setattr(tokens, "TOGETHER_BYTES", 10)
+    texts = ["a" * 25, None, "", "bcd", "é" * 4, "e", None, "f" * 11]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(texts)], names=["doc_id", "text"])
+    slices = [s.column(1).to_pylist() for s in tokens.text_slices(batch, 1)]
+    assert sum(slices, []) == texts and [len(s) for s in slices] == [4, 3, 1]
+    assert all(sum(len((t or "").encode()) for t in s[1:]) <= 10 for s in slices)
+    assert list(tokens.text_slices(batch.slice(0, 0), 1)) == []
+
+
 def test_pieces_cover_every_id_once_and_fill_all_sequences(spark):
     pieces = packing.pack(documents(spark), file("byte_bpe_50k.json"), length=64).collect()
     total = sum(p["length"] for p in pieces)
